@@ -284,3 +284,10 @@ def approx_top_products_by_units(spark, data_dir):
 
 def sampled_revenue_by_city(spark, data_dir):
     return sketches.sampled_revenue_by_city(cleaned_fact(spark, data_dir))
+
+
+def validate_feed_schema(spark, data_dir):
+    """Which expected columns each feed's header lacks (header only; no rows are read)."""
+    from saleslake.sources.validation import validate_feed_schema as _validate
+
+    return _validate(spark, read_feeds(spark, data_dir))

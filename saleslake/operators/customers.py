@@ -116,3 +116,50 @@ def payment_mix_by_channel(fact: DataFrame) -> DataFrame:
         .drop("_chan")
         .orderBy("purchase_location", F.desc("revenue"), "payment_method")
     )
+
+
+# Reference SQL (DuckDB) over a relation ``fact`` holding the cleaned fact.
+CUSTOMER_REVENUE_PROFILE_SQL = """
+SELECT customer_id, count(*) AS transactions, CAST(sum(CAST(revenue AS DECIMAL(28,6))) AS DOUBLE) AS revenue,
+       CAST(sum(CAST(quantity AS DECIMAL(28,6))) AS DOUBLE) AS units, count(DISTINCT product_id) AS distinct_products,
+       min(transaction_date) AS first_purchase, max(transaction_date) AS last_purchase,
+       CAST(sum(CAST(discount AS DECIMAL(28,6))) AS DOUBLE) / count(*) AS avg_discount
+FROM fact WHERE customer_id IS NOT NULL GROUP BY customer_id"""
+
+CUSTOMER_RFM_SCORES_SQL = """
+WITH ref_day AS (SELECT max(CAST(transaction_date AS DATE)) + 1 AS d FROM fact),
+per AS (SELECT customer_id, CAST((SELECT d FROM ref_day) - max(CAST(transaction_date AS DATE)) AS INTEGER) AS recency_days,
+               count(*) AS frequency, CAST(sum(CAST(revenue AS DECIMAL(28,6))) AS DOUBLE) AS monetary
+        FROM fact WHERE customer_id IS NOT NULL GROUP BY customer_id),
+n AS (SELECT count(*) AS n FROM per)
+SELECT customer_id, recency_days, frequency, monetary,
+  CAST(1 + floor(5 * (rank() OVER (ORDER BY recency_days DESC) - 1) / (SELECT n FROM n)) AS INTEGER) AS r_score,
+  CAST(1 + floor(5 * (rank() OVER (ORDER BY frequency) - 1) / (SELECT n FROM n)) AS INTEGER) AS f_score,
+  CAST(1 + floor(5 * (rank() OVER (ORDER BY monetary) - 1) / (SELECT n FROM n)) AS INTEGER) AS m_score
+FROM per"""
+
+REPEAT_CUSTOMER_RATE_MONTHLY_SQL = """
+WITH cm AS (SELECT DISTINCT customer_id, year * 12 + month - 1 AS mi FROM fact WHERE customer_id IS NOT NULL),
+f AS (SELECT customer_id, mi, min(mi) OVER (PARTITION BY customer_id) AS first_mi FROM cm)
+SELECT CAST(mi // 12 AS INTEGER) AS year, CAST(mi % 12 + 1 AS INTEGER) AS month, count(*) AS active_customers,
+       count(*) FILTER (WHERE mi > first_mi) AS returning_customers,
+       (count(*) FILTER (WHERE mi > first_mi)) / count(*) AS repeat_rate
+FROM f GROUP BY mi ORDER BY mi"""
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH cm AS (SELECT DISTINCT customer_id, year * 12 + month - 1 AS mi FROM fact WHERE customer_id IS NOT NULL),
+f AS (SELECT customer_id, mi, min(mi) OVER (PARTITION BY customer_id) AS first_mi FROM cm),
+g AS (SELECT first_mi, mi - first_mi AS months_since, count(*) AS customers FROM f GROUP BY 1, 2)
+SELECT CAST(first_mi // 12 AS INTEGER) AS cohort_year, CAST(first_mi % 12 + 1 AS INTEGER) AS cohort_month,
+       CAST(months_since AS INTEGER) AS months_since, customers,
+       max(customers) FILTER (WHERE months_since = 0) OVER (PARTITION BY first_mi) AS cohort_size,
+       customers / max(customers) FILTER (WHERE months_since = 0) OVER (PARTITION BY first_mi) AS retention
+FROM g"""
+
+PAYMENT_MIX_BY_CHANNEL_SQL = """
+WITH g AS (SELECT purchase_location, payment_method, count(*) AS transactions, sum(CAST(revenue AS DECIMAL(28,6))) AS rev
+           FROM fact WHERE purchase_location IS NOT NULL AND payment_method IS NOT NULL GROUP BY 1, 2)
+SELECT purchase_location, payment_method, transactions, CAST(rev AS DOUBLE) AS revenue,
+       CASE WHEN sum(rev) OVER (PARTITION BY purchase_location) <> 0
+            THEN CAST(rev AS DOUBLE) / CAST(sum(rev) OVER (PARTITION BY purchase_location) AS DOUBLE) END AS share
+FROM g ORDER BY purchase_location, revenue DESC, payment_method"""

@@ -106,3 +106,32 @@ def drill_through_values(fact: DataFrame, keys: list[str], values: list[tuple])
 def top_city_category_selection(fact: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` city and category pairs with the highest revenue, as a drill-through selection."""
     return kpi_city_category(fact).orderBy(F.desc("revenue"), "city", "category").limit(n).select("city", "category")
+
+
+# Reference SQL (DuckDB) over a relation ``fact`` holding the cleaned fact.
+_REV = "CAST(sum(CAST(revenue AS DECIMAL(28,6))) AS DOUBLE)"
+
+TOP_PRODUCTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY total_revenue DESC, product_id, product_name, category) AS INTEGER) AS rank,
+       product_id, product_name, category, total_revenue
+FROM (SELECT product_id, product_name, category, {_REV} AS total_revenue FROM fact
+      WHERE product_id IS NOT NULL AND product_name IS NOT NULL AND category IS NOT NULL
+      GROUP BY product_id, product_name, category)
+ORDER BY rank LIMIT 10"""
+
+CATEGORY_GROWTH_SQL = f"""
+WITH m AS (SELECT category, year, month, {_REV} AS revenue FROM fact WHERE category IS NOT NULL
+           GROUP BY category, year, month)
+SELECT m.category, m.year, m.month, m.revenue, p.revenue AS prev_revenue,
+       CASE WHEN p.revenue <> 0 THEN (m.revenue - p.revenue) / p.revenue END AS growth
+FROM m LEFT JOIN m p ON p.category = m.category AND p.year * 12 + p.month = m.year * 12 + m.month - 1"""
+
+REVENUE_BY_CITY_CHANNEL_SQL = f"""
+SELECT city, purchase_location, count(*) AS transactions, {_REV} AS total_revenue
+FROM fact WHERE city IS NOT NULL AND purchase_location IS NOT NULL
+GROUP BY city, purchase_location ORDER BY city, purchase_location"""
+
+DRILL_THROUGH_TOP_PAIRS_SQL = f"""
+WITH top AS (SELECT city, category FROM fact WHERE city IS NOT NULL AND category IS NOT NULL
+             GROUP BY city, category ORDER BY {_REV} DESC, city, category LIMIT 3)
+SELECT f.* FROM fact f SEMI JOIN top t ON f.city = t.city AND f.category = t.category"""

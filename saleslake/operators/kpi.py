@@ -125,3 +125,47 @@ ALL_KPIS = {
     "kpi_quarterly": kpi_quarterly,
     "kpi_top_customers": kpi_top_customers,
 }
+
+
+# Reference SQL (DuckDB) of each KPI over a relation ``fact`` holding the cleaned
+# fact; the tests compare the Spark results with these.
+_MONEY = "CAST(sum(CAST({c} AS DECIMAL(28,6))) AS DOUBLE)"
+_REV = _MONEY.format(c="revenue")
+
+KPI_SUMMARY_SQL = f"""
+SELECT round_even(coalesce({_REV}, 0.0) * 100, 0) / 100 AS total_revenue,
+       count(*) AS total_transactions,
+       count(DISTINCT customer_id) AS unique_customers,
+       round_even({_REV} / count(*) * 100, 0) / 100 AS avg_order_value,
+       round_even({_MONEY.format(c='discount')} / count(*) * 100.0 * 100, 0) / 100 AS avg_discount_pct
+FROM fact"""
+
+
+def _grouped_sql(keys: str, order: str) -> str:
+    nn = " AND ".join(f"{k.strip()} IS NOT NULL" for k in keys.split(","))
+    return f"SELECT {keys}, {_REV} AS total_revenue FROM fact WHERE {nn} GROUP BY {keys} ORDER BY {order}"
+
+
+KPI_REVENUE_BY_CATEGORY_SQL = _grouped_sql("category", "total_revenue DESC, category")
+KPI_REVENUE_BY_CITY_SQL = _grouped_sql("city", "total_revenue DESC, city")
+KPI_REVENUE_BY_PRODUCT_SQL = _grouped_sql(
+    "product_id, product_name, category", "total_revenue DESC, product_id, product_name, category"
+)
+KPI_REVENUE_MONTHLY_SQL = _grouped_sql("year, month, month_name", "year, month")
+KPI_REVENUE_BY_PAYMENT_SQL = _grouped_sql("payment_method", "total_revenue DESC, payment_method")
+KPI_REVENUE_BY_CHANNEL_SQL = _grouped_sql("purchase_location", "purchase_location")
+KPI_CITY_CATEGORY_SQL = f"""
+SELECT city, category, count(transaction_id) AS transactions, {_REV} AS revenue
+FROM fact WHERE city IS NOT NULL AND category IS NOT NULL
+GROUP BY city, category ORDER BY city, category"""
+KPI_QUARTERLY_SQL = f"""
+SELECT year, quarter, count(transaction_id) AS transactions, {_REV} AS revenue,
+       count(DISTINCT customer_id) AS unique_customers,
+       {_MONEY.format(c='discount')} / count(*) AS avg_discount
+FROM fact WHERE year IS NOT NULL AND quarter IS NOT NULL
+GROUP BY year, quarter ORDER BY year, quarter"""
+KPI_TOP_CUSTOMERS_SQL = f"""
+SELECT customer_id, customer_name, {_REV} AS total_revenue
+FROM fact WHERE customer_id IS NOT NULL AND customer_name IS NOT NULL
+GROUP BY customer_id, customer_name
+ORDER BY total_revenue DESC, customer_id, customer_name LIMIT 20"""

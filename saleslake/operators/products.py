@@ -78,3 +78,35 @@ def product_copurchase_pairs(fact: DataFrame, min_support: int = 2, max_basket:
     return attach_scalars(pairs, total).select(
         "product_a", "product_b", "baskets", (F.col("baskets") / F.col("_total")).alias("support")
     )
+
+
+# Reference SQL (DuckDB) over a relation ``fact`` holding the cleaned fact.
+PRODUCT_RANK_IN_CATEGORY_SQL = """
+WITH g AS (SELECT category, product_id, CAST(sum(CAST(revenue AS DECIMAL(28,6))) AS DOUBLE) AS revenue,
+                  CAST(sum(CAST(quantity AS DECIMAL(28,6))) AS DOUBLE) AS units, count(*) AS transactions
+           FROM fact WHERE category IS NOT NULL AND product_id IS NOT NULL GROUP BY 1, 2)
+SELECT *, CAST(rank() OVER (PARTITION BY category ORDER BY revenue DESC) AS INTEGER) AS rank FROM g"""
+
+TOP_PRODUCTS_PER_CITY_SQL = """
+WITH g AS (SELECT city, product_id, CAST(sum(CAST(revenue AS DECIMAL(28,6))) AS DOUBLE) AS revenue
+           FROM fact WHERE city IS NOT NULL AND product_id IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY city ORDER BY revenue DESC) AS INTEGER) AS rank FROM g)
+SELECT * FROM r WHERE rank <= 5 ORDER BY city, rank, product_id"""
+
+PRODUCT_SALES_SPAN_SQL = """
+SELECT product_id, min(transaction_date) AS first_sale, max(transaction_date) AS last_sale,
+       CAST(CAST(max(transaction_date) AS DATE) - CAST(min(transaction_date) AS DATE) + 1 AS INTEGER) AS span_days,
+       count(DISTINCT CAST(transaction_date AS DATE)) AS active_days,
+       CAST(sum(CAST(quantity AS DECIMAL(28,6))) AS DOUBLE) AS units,
+       CAST(sum(CAST(revenue AS DECIMAL(28,6))) AS DOUBLE) AS revenue
+FROM fact WHERE product_id IS NOT NULL GROUP BY product_id"""
+
+PRODUCT_COPURCHASE_PAIRS_SQL = """
+WITH items AS (SELECT DISTINCT customer_id, CAST(transaction_date AS DATE) AS d, product_id FROM fact
+               WHERE customer_id IS NOT NULL AND product_id IS NOT NULL),
+b AS (SELECT customer_id, d FROM items GROUP BY 1, 2 HAVING count(*) BETWEEN 2 AND 50),
+bi AS (SELECT i.* FROM items i SEMI JOIN b ON i.customer_id = b.customer_id AND i.d = b.d),
+p AS (SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS baskets
+      FROM bi x JOIN bi y ON x.customer_id = y.customer_id AND x.d = y.d AND x.product_id < y.product_id
+      GROUP BY 1, 2)
+SELECT product_a, product_b, baskets, baskets / (SELECT count(*) FROM b) AS support FROM p WHERE baskets >= 2"""

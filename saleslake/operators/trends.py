@@ -189,3 +189,76 @@ def daily_revenue_anomalies(fact: DataFrame, lookback: int = 28, threshold: floa
         .withColumn("is_anomaly", F.coalesce(F.abs(F.col("z")) > F.lit(threshold), F.lit(False)))
         .orderBy("sale_date")
     )
+
+
+# Reference SQL (DuckDB) over a relation ``fact`` holding the cleaned fact.
+_REV = "CAST(sum(CAST(revenue AS DECIMAL(28,6))) AS DOUBLE)"
+
+REVENUE_BY_CITY_MONTH_SQL = f"""
+SELECT city, year, month, count(*) AS transactions, {_REV} AS revenue, count(DISTINCT customer_id) AS customers
+FROM fact WHERE city IS NOT NULL GROUP BY city, year, month ORDER BY city, year, month"""
+
+CATEGORY_SHARE_BY_CITY_SQL = f"""
+WITH g AS (SELECT city, category, sum(CAST(revenue AS DECIMAL(28,6))) AS rev FROM fact
+           WHERE city IS NOT NULL AND category IS NOT NULL GROUP BY city, category)
+SELECT city, category, CAST(rev AS DOUBLE) AS revenue, CAST(sum(rev) OVER (PARTITION BY city) AS DOUBLE) AS city_revenue,
+       CASE WHEN sum(rev) OVER (PARTITION BY city) <> 0
+            THEN CAST(rev AS DOUBLE) / CAST(sum(rev) OVER (PARTITION BY city) AS DOUBLE) END AS share
+FROM g ORDER BY city, share DESC, category"""
+
+CITY_GROWTH_MONTH_OVER_MONTH_SQL = f"""
+WITH m AS (SELECT city, year, month, {_REV} AS revenue FROM fact WHERE city IS NOT NULL GROUP BY city, year, month)
+SELECT m.city, m.year, m.month, m.revenue, p.revenue AS prev_revenue,
+       CASE WHEN p.revenue <> 0 THEN (m.revenue - p.revenue) / p.revenue END AS growth
+FROM m LEFT JOIN m p ON p.city = m.city AND p.year * 12 + p.month = m.year * 12 + m.month - 1"""
+
+REVENUE_YEAR_OVER_YEAR_SQL = f"""
+WITH m AS (SELECT year, month, {_REV} AS revenue FROM fact GROUP BY year, month)
+SELECT m.year, m.month, m.revenue, p.revenue AS prev_year_revenue,
+       CASE WHEN p.revenue <> 0 THEN (m.revenue - p.revenue) / p.revenue END AS yoy_growth
+FROM m LEFT JOIN m p ON p.year = m.year - 1 AND p.month = m.month ORDER BY m.year, m.month"""
+
+DAILY_REVENUE_RUNNING_TOTAL_SQL = """
+WITH d AS (SELECT CAST(transaction_date AS DATE) AS sale_date, count(*) AS transactions,
+                  sum(CAST(revenue AS DECIMAL(28,6))) AS rev FROM fact GROUP BY 1)
+SELECT sale_date, transactions, CAST(rev AS DOUBLE) AS revenue,
+       CAST(sum(rev) OVER (PARTITION BY year(sale_date) ORDER BY sale_date) AS DOUBLE) AS ytd_revenue
+FROM d ORDER BY sale_date"""
+
+CITY_REVENUE_ROLLING_7DAY_SQL = """
+WITH d AS (SELECT city, CAST(transaction_date AS DATE) AS sale_date, sum(CAST(revenue AS DECIMAL(28,6))) AS rev
+           FROM fact WHERE city IS NOT NULL GROUP BY 1, 2)
+SELECT city, sale_date, CAST(rev AS DOUBLE) AS revenue,
+       CAST(sum(rev) OVER (PARTITION BY city ORDER BY sale_date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS DOUBLE) AS rolling_7d
+FROM d ORDER BY city, sale_date"""
+
+WEEKDAY_REVENUE_SQL = f"""
+SELECT purchase_location, CAST(isodow(transaction_date) AS INTEGER) AS weekday, count(*) AS transactions,
+       {_REV} AS revenue, count(DISTINCT CAST(transaction_date AS DATE)) AS days,
+       {_REV} / count(DISTINCT CAST(transaction_date AS DATE)) AS avg_daily_revenue
+FROM fact WHERE purchase_location IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2"""
+
+REVENUE_PIVOT_QUARTER_CATEGORY_SQL = """
+SELECT year, quarter,
+  coalesce(CAST(sum(CAST(revenue AS DECIMAL(28,6))) FILTER (WHERE category = 'Electronics') AS DOUBLE), 0.0) AS electronics,
+  coalesce(CAST(sum(CAST(revenue AS DECIMAL(28,6))) FILTER (WHERE category = 'Clothing') AS DOUBLE), 0.0) AS clothing,
+  coalesce(CAST(sum(CAST(revenue AS DECIMAL(28,6))) FILTER (WHERE category = 'Furniture') AS DOUBLE), 0.0) AS furniture,
+  coalesce(CAST(sum(CAST(revenue AS DECIMAL(28,6))) FILTER (WHERE category = 'Home Appliances') AS DOUBLE), 0.0) AS home_appliances,
+  coalesce(CAST(sum(CAST(revenue AS DECIMAL(28,6))) FILTER (WHERE category = 'Unknown') AS DOUBLE), 0.0) AS unknown,
+  coalesce(CAST(sum(CAST(revenue AS DECIMAL(28,6))) FILTER (WHERE category IS NULL OR category NOT IN
+      ('Electronics', 'Clothing', 'Furniture', 'Home Appliances', 'Unknown')) AS DOUBLE), 0.0) AS other,
+  coalesce(CAST(sum(CAST(revenue AS DECIMAL(28,6))) AS DOUBLE), 0.0) AS total
+FROM fact GROUP BY year, quarter ORDER BY year, quarter"""
+
+REVENUE_ROLLUP_CITY_CATEGORY_SQL = f"""
+SELECT CASE grouping(city, category) WHEN 0 THEN 'city_category' WHEN 1 THEN 'city' ELSE 'all' END AS level,
+       city, category, count(*) AS transactions, {_REV} AS revenue
+FROM fact WHERE city IS NOT NULL AND category IS NOT NULL
+GROUP BY ROLLUP (city, category)"""
+
+DISCOUNT_REVENUE_SQL = """
+SELECT discount, count(*) AS transactions,
+       CAST(sum(CAST(price * quantity AS DECIMAL(28,6))) AS DOUBLE) AS gross,
+       CAST(sum(CAST(revenue AS DECIMAL(28,6))) AS DOUBLE) AS revenue,
+       CAST(sum(CAST(price * quantity AS DECIMAL(28,6))) - sum(CAST(revenue AS DECIMAL(28,6))) AS DOUBLE) AS discount_given
+FROM fact GROUP BY discount ORDER BY discount"""

@@ -207,3 +207,19 @@ def audit_warnings(audit_rows) -> list[str]:
 
 def total_revenue(fact: DataFrame):
     return fact.agg(money_total("revenue").alias("total_revenue"))
+
+
+_SQL_DIR = __import__("pathlib").Path(__file__).parent
+
+
+def cleaned_fact_sql() -> str:
+    """The cleaned fact as DuckDB SQL over the views ``retail_data1``, ``retail_data2``, ``product_details``."""
+    return (_SQL_DIR / "cleaned_fact.sql").read_text()
+
+
+def over_cleaned_fact(sql: str) -> str:
+    """Wrap a query over a relation ``fact`` so that ``fact`` is the SQL cleaned fact."""
+    body = sql.strip()
+    if body[:5].upper() == "WITH ":
+        return f"WITH fact AS (\n{cleaned_fact_sql()}\n),\n{body[5:]}"
+    return f"WITH fact AS (\n{cleaned_fact_sql()}\n)\n{body}"
