@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from saleslake.functions.text import _col, strip
+from saleslake.functions.text import WHITESPACE
 
 # Day zero of spreadsheet serial dates.
 SERIAL_EPOCH = "1899-12-30"
@@ -68,34 +68,34 @@ DEFAULT_LAYOUTS: tuple[Layout, ...] = (
 )
 
 
-def _month_lookup(kind: str) -> Column:
+def _month_sql(kind: str, text: str) -> str:
     names = MONTH_NAMES if kind == "full" else [m[:3] for m in MONTH_NAMES]
-    pairs = []
-    for i, name in enumerate(names, start=1):
-        pairs += [F.lit(name), F.lit(i)]
-    return F.create_map(*pairs)
+    pairs = ", ".join(f"'{n}', {i}" for i, n in enumerate(names, start=1))
+    return f"try_element_at(map({pairs}), lower({text}))"
 
 
-def _layout_value(s: Column, layout: Layout) -> Column:
-    def group(i: int) -> Column:
-        return F.regexp_extract(s, layout.pattern, i)
+def _layout_sql(s: str, layout: Layout) -> str:
+    """SQL of one layout over the stripped text ``s``: NULL unless it matches and forms a valid date."""
+    pattern = layout.pattern.replace("\\", "\\\\")
 
-    year = group(layout.year).cast("int") + F.lit(layout.century)
+    def group(i: int) -> str:
+        return f"regexp_extract({s}, '{pattern}', {i})"
+
+    year = f"(CAST({group(layout.year)} AS INT) + {layout.century})"
     if layout.month_name:
-        month = F.try_element_at(_month_lookup(layout.month_name), F.lower(group(layout.month)))
+        month = _month_sql(layout.month_name, group(layout.month))
     else:
-        month = group(layout.month).cast("int")
-    day = group(layout.day).cast("int")
+        month = f"CAST({group(layout.month)} AS INT)"
+    day = f"CAST({group(layout.day)} AS INT)"
     if layout.time:
         h, m, sec = layout.time
-        sec_text = group(sec)
         # keep at most microseconds of a fractional second
-        seconds = F.regexp_extract(sec_text, r"^([0-9]{1,2}(?:\.[0-9]{1,6})?)", 1).cast(T.DecimalType(8, 6))
-        hour, minute = group(h).cast("int"), group(m).cast("int")
+        seconds = f"CAST(regexp_extract({group(sec)}, '^([0-9]{{1,2}}(?:\\\\.[0-9]{{1,6}})?)', 1) AS DECIMAL(8,6))"
+        hour, minute = f"CAST({group(h)} AS INT)", f"CAST({group(m)} AS INT)"
     else:
-        hour, minute, seconds = F.lit(0), F.lit(0), F.lit(0).cast(T.DecimalType(8, 6))
-    value = F.try_make_timestamp_ntz(year, month, day, hour, minute, seconds)
-    return F.when(s.rlike(layout.pattern), value)
+        hour, minute, seconds = "0", "0", "CAST(0 AS DECIMAL(8,6))"
+    value = f"try_make_timestamp_ntz({year}, {month}, {day}, {hour}, {minute}, {seconds})"
+    return f"CASE WHEN {s} RLIKE '{pattern}' THEN {value} END"
 
 
 def serial_to_timestamp(days: Column) -> Column:
@@ -103,20 +103,48 @@ def serial_to_timestamp(days: Column) -> Column:
     return F.date_add(F.lit(SERIAL_EPOCH).cast("date"), days).cast(T.TimestampNTZType())
 
 
-def parse_sale_date(c, dtype: T.DataType = T.StringType(), layouts=DEFAULT_LAYOUTS) -> Column:
-    """Read a mixed date column into ``timestamp_ntz``; unreadable values give NULL.
+def _sql_string(text: str) -> str:
+    return "'" + "".join(f"\\u{ord(ch):04x}" for ch in text) + "'"
+
+
+def strip_sql(column_sql: str) -> str:
+    """SQL of ``strip``: remove every leading and trailing white-space character."""
+    return f"btrim({column_sql}, {_sql_string(WHITESPACE)})"
+
+
+def stripped_date_sql(s: str, layouts=DEFAULT_LAYOUTS) -> str:
+    """SQL reading already-stripped date text ``s`` (a column or SQL expression)."""
+    serial = SERIAL_PATTERN.replace("\\", "\\\\")
+    days = f"CAST(regexp_extract({s}, '^(-?[0-9]+)', 1) AS INT)"
+    texts = ", ".join(_layout_sql(s, layout) for layout in layouts)
+    return (
+        f"CASE WHEN {s} RLIKE '{serial}' "
+        f"THEN CAST(date_add(DATE'{SERIAL_EPOCH}', {days}) AS TIMESTAMP_NTZ) "
+        f"ELSE coalesce({texts}) END"
+    )
+
+
+def parse_stripped_date(name: str, layouts=DEFAULT_LAYOUTS) -> Column:
+    """Read the already-stripped date text of column ``name``; see :func:`parse_sale_date`.
+
+    The layout chain is one SQL expression built in a single call; taking the
+    stripped text as a column lets the caller compute it once.
+    """
+    return F.expr(stripped_date_sql(f"`{name}`", layouts))
+
+
+def parse_sale_date(name: str, dtype: T.DataType = T.StringType(), layouts=DEFAULT_LAYOUTS) -> Column:
+    """Read mixed date column ``name`` into ``timestamp_ntz``; unreadable values give NULL.
 
     Temporal columns pass through, numeric ones are serial days, and text is a
     serial when it is a number of at most six digits (its integer part counts,
     toward zero), else the first matching layout that forms a valid date.
+    Surrounding white space is ignored.
     """
-    c = _col(c)
+    c = F.col(name)
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.DateType)):
         return c.cast(T.TimestampNTZType())
     if isinstance(dtype, T.NumericType):
         ok = (c > -1000000) & (c < 1000000)
         return F.when(ok, serial_to_timestamp(c.cast("int")))
-    s = strip(c.cast("string"))
-    serial_days = F.regexp_extract(s, r"^(-?[0-9]+)", 1).cast("int")
-    texts = [_layout_value(s, layout) for layout in layouts]
-    return F.when(s.rlike(SERIAL_PATTERN), serial_to_timestamp(serial_days)).otherwise(F.coalesce(*texts))
+    return F.expr(stripped_date_sql(strip_sql(f"CAST(`{name}` AS STRING)"), layouts))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saleslake.functions.dates import parse_sale_date
+from saleslake.functions.dates import parse_sale_date, parse_stripped_date
 from saleslake.functions.masking import mask_email, mask_phone
 from saleslake.functions.numbers import plain_decimal
 from saleslake.functions.text import capitalize, strip, title
@@ -38,12 +38,21 @@ def _replace_columns(df: DataFrame, new: dict[str, Column]) -> DataFrame:
 
 
 def parsed_date(df: DataFrame, col: str = "transaction_date") -> Column:
-    return parse_sale_date(F.col(col), df.schema[col].dataType)
+    return parse_sale_date(col, df.schema[col].dataType)
+
+
+def with_parsed_date(df: DataFrame, col: str = "transaction_date", out: str = "_ts") -> DataFrame:
+    """Add the parsed date as ``out``, stripping the text once in its own projection."""
+    if df.schema[col].dataType.simpleString() != "string":
+        return df.withColumn(out, parsed_date(df, col))
+    stripped = df.withColumn("_date_text", strip(F.col(col)))
+    return stripped.withColumn(out, parse_stripped_date("_date_text")).drop("_date_text")
 
 
 def parse_sale_dates(df: DataFrame, col: str = "transaction_date") -> DataFrame:
     """Read mixed dates into timestamps and drop records whose date cannot be read."""
-    return _replace_columns(df, {col: parsed_date(df, col)}).where(F.col(col).isNotNull())
+    parsed = with_parsed_date(df, col)
+    return parsed.where(F.col("_ts").isNotNull()).select(*[F.col("_ts").alias(c) if c == col else F.col(c) for c in df.columns])
 
 
 def standard_category(c) -> Column:

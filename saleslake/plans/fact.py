@@ -27,7 +27,9 @@ from saleslake.operators.cleaning import (
     standardize_sale_text,
     valid_quantity,
 )
-from saleslake.operators.dedup import STATUS, dedup_sales, is_successful, tiebreak_columns
+from saleslake.operators.cleaning import with_parsed_date
+from saleslake.operators.dedup import STATUS, dedup_by_priority, dedup_sales, filter_successful, is_successful, tiebreak_columns
+from saleslake.plans.partitioning import spread_small_input
 from saleslake.operators.enrich import enrich_from_products, lookup_dimension
 from saleslake.schema import DEDUP_KEY, FACT_COLUMNS
 from saleslake.sources.feeds import read_dimension, read_feeds, union_sources, warn_missing_fields
@@ -68,13 +70,21 @@ def clean_transactions(feeds: dict[str, DataFrame], dim: DataFrame, keep_extras:
     Feed headers are validated (a warning, never a rejection) and normalized
     per feed before the union. ``transaction_id`` is not unique in the result:
     a sale recorded under two date texts survives twice.
+
+    The date is parsed once, before the duplicate rule, and carried through
+    it inside the winning record (it depends only on the raw date text, a key
+    column, so it cannot change the winner); the date filter then runs on the
+    survivors instead of being evaluated a second time.
     """
     warn_missing_fields(feeds)
-    combined = union_sources(feeds, keep_extras=keep_extras)
+    combined = spread_small_input(union_sources(feeds, keep_extras=keep_extras))
+    raw_cols = combined.columns
+    winners = filter_successful(dedup_by_priority(with_parsed_date(combined)))
+    dated = winners.where(F.col("_ts").isNotNull()).select(
+        *[F.col("_ts").alias(c) if c == "transaction_date" else F.col(c) for c in raw_cols]
+    )
     fact = (
-        combined.transform(dedup_sales)
-        .transform(parse_sale_dates)
-        .transform(standardize_sale_text)
+        dated.transform(standardize_sale_text)
         .transform(lambda df: enrich_from_products(df, dim))
         .transform(sale_measures)
         .transform(mask_contacts)

@@ -1,0 +1,20 @@
+"""Input parallelism.
+
+A feed stored as a few unsplittable files (one row group each) scans as one
+task per file, which would leave every core but one idle for the row-wise
+cleaning before the first shuffle. When the scan has fewer partitions than
+the cluster has cores, the rows are dealt round-robin across the cores; a
+large input already has enough splits and is left alone, so no extra shuffle
+happens at scale. The check reads only file metadata.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
