@@ -291,3 +291,30 @@ def validate_feed_schema(spark, data_dir):
     from saleslake.sources.validation import validate_feed_schema as _validate
 
     return _validate(spark, read_feeds(spark, data_dir))
+
+
+# -- spreadsheet exports ------------------------------------------------------
+
+def _workbook_files(spark, data_dir):
+    from saleslake.sources.feeds import read_table
+
+    return read_table(spark, data_dir, "workbook_files")
+
+
+def ingest_workbooks(spark, data_dir):
+    """Raw sales rows of every workbook's two sales sheets, with file, sheet and row lineage."""
+    from saleslake.plans.workbooks import decoded_cells, warn_missing_sheet_columns
+    from saleslake.sources.workbooks import workbook_sales
+
+    cells = decoded_cells(_workbook_files(spark, data_dir))
+    warn_missing_sheet_columns(cells)
+    return workbook_sales(cells)
+
+
+def clean_workbook_sales(spark, data_dir):
+    """The workbooks' sales cleaned end to end with the workbooks' own product sheets."""
+    from saleslake.plans.workbooks import clean_workbook_sales as _clean, decoded_cells, warn_missing_sheet_columns
+
+    cells = decoded_cells(_workbook_files(spark, data_dir))
+    warn_missing_sheet_columns(cells)
+    return _clean(cells)

@@ -44,3 +44,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(d)
     return d.rstrip("/")
+
+
+def ship_by_value(*modules) -> None:
+    """Serialize the given modules' functions by value in Python tasks.
+
+    Functions run in Python workers (``mapInPandas`` and friends) are normally
+    pickled by reference, which needs the package installed on every
+    executor. Shipping the few modules that hold such functions by value
+    makes the jobs run wherever PySpark itself runs.
+    """
+    from pyspark import cloudpickle
+
+    for m in modules:
+        cloudpickle.register_pickle_by_value(m)
