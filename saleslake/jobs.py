@@ -318,3 +318,39 @@ def clean_workbook_sales(spark, data_dir):
     cells = decoded_cells(_workbook_files(spark, data_dir))
     warn_missing_sheet_columns(cells)
     return _clean(cells)
+
+
+# -- exports ------------------------------------------------------------------
+
+def _output_dir(spark, name):
+    from saleslake.session import checkpoint_dir
+
+    return f"{checkpoint_dir(spark)}/outputs/{name}"
+
+
+def cleaned_fact_csv(spark, data_dir):
+    """The cleaned fact written as a ``retail_cleaned`` CSV folder and read back."""
+    from saleslake.plans.reporting import export_cleaned_fact
+
+    return export_cleaned_fact(cleaned_fact(spark, data_dir), _output_dir(spark, "cleaned_fact_csv"))
+
+
+def kpi_csv_export(spark, data_dir):
+    """Every KPI written as a named CSV folder; one row per folder with its header and row count."""
+    from pyspark import StorageLevel
+
+    from saleslake.plans.reporting import kpi_csv_export as _export
+
+    fact = cleaned_fact(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _export(spark, fact, _output_dir(spark, "kpi_csv_export"))
+    finally:
+        fact.unpersist()
+
+
+def retail_reporting_run(spark, data_dir):
+    """The whole batch: validate, clean, aggregate and export 11 CSV folders plus the audit."""
+    from saleslake.plans.reporting import run_reporting
+
+    feeds, dim = _inputs(spark, data_dir)
+    return run_reporting(spark, feeds, dim, _output_dir(spark, "retail_reporting_run"))
