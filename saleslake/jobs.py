@@ -354,3 +354,50 @@ def retail_reporting_run(spark, data_dir):
 
     feeds, dim = _inputs(spark, data_dir)
     return run_reporting(spark, feeds, dim, _output_dir(spark, "retail_reporting_run"))
+
+
+# -- streaming and incremental maintenance ------------------------------------
+
+def _streamed(spark, data_dir, purpose: str, lateness_days: float = 7.0):
+    """Run (or resume) the streaming cleaner over the feeds of ``data_dir`` and return it.
+
+    State and outputs live under the checkpoint folder, in a sub-folder named
+    after the data folder, so rerunning on the same input resumes the same
+    stream and processes nothing twice.
+    """
+    import hashlib
+
+    from saleslake.session import checkpoint_dir
+    from saleslake.streaming.engine import StreamingCleaner, read_feed_streams
+
+    tag = hashlib.sha1(f"{data_dir}|{lateness_days}".encode()).hexdigest()[:12]
+    base = f"{checkpoint_dir(spark)}/{purpose}/{tag}"
+    cleaner = StreamingCleaner(spark, f"{base}/tables", read_dimension(spark, data_dir), lateness_days)
+    sources = {n: (data_dir, f"{n}.parquet") for n in ("retail_data1", "retail_data2")}
+    cleaner.run(read_feed_streams(spark, sources), f"{base}/checkpoint")
+    return cleaner
+
+
+def streaming_clean_transactions(spark, data_dir):
+    return _streamed(spark, data_dir, "streaming").fact()
+
+
+def streaming_revenue_by_category(spark, data_dir):
+    return _streamed(spark, data_dir, "streaming").revenue_by_category()
+
+
+def streaming_hourly_city_revenue(spark, data_dir):
+    return _streamed(spark, data_dir, "streaming").hourly_city_revenue()
+
+
+def streaming_late_quarantine(spark, data_dir):
+    return _streamed(spark, data_dir, "streaming").quarantine()
+
+
+def streaming_quality_counters(spark, data_dir):
+    return _streamed(spark, data_dir, "streaming").quality_counters(["retail_data1", "retail_data2"])
+
+
+def incremental_fact_refresh(spark, data_dir):
+    """The cleaned fact kept current by merging feed batches by duplicate key."""
+    return _streamed(spark, data_dir, "incremental").fact()
