@@ -401,3 +401,37 @@ def streaming_quality_counters(spark, data_dir):
 def incremental_fact_refresh(spark, data_dir):
     """The cleaned fact kept current by merging feed batches by duplicate key."""
     return _streamed(spark, data_dir, "incremental").fact()
+
+
+# -- models -------------------------------------------------------------------
+
+def category_classifier_from_name(spark, data_dir):
+    """Suggested categories for product names of cleaned records still marked Unknown."""
+    from saleslake.operators.classify import suggest_unknown_categories
+
+    return suggest_unknown_categories(cleaned_fact(spark, data_dir), read_dimension(spark, data_dir))
+
+
+def customer_segments(spark, data_dir):
+    """Four behavioural segments from recency, frequency and spend (k-means at a fixed point)."""
+    from saleslake.operators.segments import customer_segments as _segments
+    from saleslake.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    return _segments(cleaned_fact(spark, data_dir))
+
+
+def customer_identity_groups(spark, data_dir):
+    """Customer ids linked by shared email or phone across both systems."""
+    from saleslake.operators.identity import customer_identity_groups as _groups
+    from saleslake.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    return _groups(read_feeds(spark, data_dir))
+
+
+def monthly_revenue_forecast(spark, data_dir):
+    """Six months of revenue forecast per category."""
+    from saleslake.operators.forecast import monthly_revenue_forecast as _forecast
+
+    return _forecast(cleaned_fact(spark, data_dir))
