@@ -54,7 +54,27 @@ def mask_contacts(spark, data_dir):
 
 
 def clean_transactions(spark, data_dir):
-    return cleaned_fact(spark, data_dir)
+    """Build the cleaned fact, write it and its quality audit as tables, and return the stored fact.
+
+    The fact is written once (replacing earlier output) so that later reports
+    read the stored table; the audit counts every rule's removals, and failed
+    dates or unknown categories are logged as warnings.
+    """
+    import logging
+
+    feeds, dim = _inputs(spark, data_dir)
+    out = _output_dir(spark, "clean_transactions")
+    stored = _write_and_read(_fact.clean_transactions(feeds, dim), f"{out}/retail_cleaned")
+    audit = _write_and_read(_fact.quality_audit(feeds, dim), f"{out}/quality_audit")
+    for message in _fact.audit_warnings(audit.collect()):
+        logging.getLogger(__name__).warning(message)
+    return stored
+
+
+def _write_and_read(df: DataFrame, path: str) -> DataFrame:
+    """Write a result as a Parquet table (replacing earlier output) and return the stored table."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def quality_audit(spark, data_dir):
@@ -257,7 +277,9 @@ def dimension_key_conflicts(spark, data_dir):
 
 
 def masked_feed_extract(spark, data_dir):
-    return reports.masked_feed_extract(read_feeds(spark, data_dir))
+    """Every raw feed row with contacts masked, written as a table for analysts."""
+    extract = reports.masked_feed_extract(read_feeds(spark, data_dir))
+    return _write_and_read(extract, f"{_output_dir(spark, 'masked_feed_extract')}/masked_sales")
 
 
 def late_arrival_report(spark, data_dir):
@@ -306,8 +328,12 @@ def ingest_workbooks(spark, data_dir):
     from saleslake.plans.workbooks import decoded_cells, warn_missing_sheet_columns
     from saleslake.sources.workbooks import workbook_sales
 
+    from saleslake.sources.workbooks import workbook_products
+
     cells = decoded_cells(_workbook_files(spark, data_dir))
     warn_missing_sheet_columns(cells)
+    out = _output_dir(spark, "ingest_workbooks")
+    _write_and_read(workbook_products(cells), f"{out}/workbook_products")
     return workbook_sales(cells)
 
 
@@ -317,7 +343,7 @@ def clean_workbook_sales(spark, data_dir):
 
     cells = decoded_cells(_workbook_files(spark, data_dir))
     warn_missing_sheet_columns(cells)
-    return _clean(cells)
+    return _write_and_read(_clean(cells), f"{_output_dir(spark, 'clean_workbook_sales')}/workbook_cleaned")
 
 
 # -- exports ------------------------------------------------------------------
