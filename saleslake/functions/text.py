@@ -26,17 +26,24 @@ def strip(c) -> Column:
     return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
+# Marker put in front of a letter run that follows a non-letter, so that
+# ``initcap`` (which capitalizes after a space) starts a word there; removed after.
+_RUN_MARK = "\u0001 "
+
+
 def title(c) -> Column:
     """Upper-case the first letter of every maximal run of letters and lower-case the rest.
 
     Other characters are kept, so ``new-delhi`` gives ``New-Delhi`` and
-    ``4k tv`` gives ``4K Tv``. NULL stays NULL.
+    ``4k tv`` gives ``4K Tv``. NULL stays NULL. Text of ASCII letters and
+    spaces is already split into words by spaces, so ``initcap`` does it
+    directly; other text first gets a marked space in front of every letter
+    run that follows a non-letter. Everything is code-generated.
     """
-    runs = F.regexp_extract_all(_col(c), F.lit(r"(\p{L}+|\P{L}+)"), 1)
-    cased = F.transform(
-        runs, lambda r: F.concat(F.upper(F.left(r, F.lit(1))), F.lower(F.substr(r, F.lit(2))))
-    )
-    return F.array_join(cased, "")
+    c = _col(c)
+    marked = F.regexp_replace(c, r"([^\p{L}])(\p{L})", "$1" + _RUN_MARK + "$2")
+    general = F.regexp_replace(F.initcap(marked), _RUN_MARK, "")
+    return F.when(c.rlike(r"^[A-Za-z ]*$"), F.initcap(c)).otherwise(general)
 
 
 def capitalize(c) -> Column:
