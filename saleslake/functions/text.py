@@ -55,3 +55,8 @@ def capitalize(c) -> Column:
 def normalize_header(name: str) -> str:
     """Header rule shared by every feed: strip, lower-case, spaces to underscores."""
     return name.strip().lower().replace(" ", "_")
+
+
+def duckdb_strip(expr: str) -> str:
+    """DuckDB SQL of :func:`strip`, for the reference statements the tests compare with."""
+    return f"trim({expr}, {'||'.join(f'chr({ord(ch)})' for ch in WHITESPACE)})"

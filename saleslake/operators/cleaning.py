@@ -127,3 +127,10 @@ def sale_measures(df: DataFrame) -> DataFrame:
 def mask_contacts(df: DataFrame) -> DataFrame:
     """Hash email local parts and mask phones; only those two columns change."""
     return _replace_columns(df, {"email": mask_email(F.col("email")), "phone": mask_phone(F.col("phone"))})
+
+
+# Reference SQL (DuckDB, over the cleaning stage expressions) of each stage.
+PARSE_SALE_DATES_SQL = "SELECT * FROM dated WHERE transaction_date IS NOT NULL"
+STANDARDIZE_SALE_TEXT_SQL = "SELECT * FROM standard"
+SALE_MEASURES_SQL = "SELECT * FROM derived"
+MASK_CONTACTS_SQL = "SELECT * FROM fact"

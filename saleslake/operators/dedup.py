@@ -57,3 +57,7 @@ def dedup_sales(combined: DataFrame) -> DataFrame:
     so a single grouped aggregate implements both.
     """
     return filter_successful(dedup_by_priority(combined))
+
+
+# Reference SQL (DuckDB, over the cleaning stage expressions).
+DEDUP_SALES_SQL = "SELECT * FROM successful"

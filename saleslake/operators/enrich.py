@@ -64,3 +64,7 @@ def enrich_from_products(df: DataFrame, dim: DataFrame) -> DataFrame:
     return looked.select(*[new[c].alias(c) if c in new else F.col(c) for c in cols]).where(
         F.col("price").isNotNull()
     )
+
+
+# Reference SQL (DuckDB, over the cleaning stage expressions).
+ENRICH_FROM_PRODUCTS_SQL = "SELECT * FROM enriched WHERE price IS NOT NULL"

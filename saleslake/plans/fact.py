@@ -222,14 +222,38 @@ def total_revenue(fact: DataFrame):
 _SQL_DIR = __import__("pathlib").Path(__file__).parent
 
 
-def cleaned_fact_sql() -> str:
-    """The cleaned fact as DuckDB SQL over the views ``retail_data1``, ``retail_data2``, ``product_details``."""
-    return (_SQL_DIR / "cleaned_fact.sql").read_text()
+def cleaning_stages_sql() -> str:
+    """The cleaning stages as DuckDB common table expressions (``raw`` ... ``fact``), without ``WITH``."""
+    return (_SQL_DIR / "cleaning_stages.sql").read_text()
 
 
 def over_cleaned_fact(sql: str) -> str:
-    """Wrap a query over a relation ``fact`` so that ``fact`` is the SQL cleaned fact."""
+    """Prefix a query with the stage expressions, so it can read ``fact`` or any earlier stage."""
     body = sql.strip()
     if body[:5].upper() == "WITH ":
-        return f"WITH fact AS (\n{cleaned_fact_sql()}\n),\n{body[5:]}"
-    return f"WITH fact AS (\n{cleaned_fact_sql()}\n)\n{body}"
+        return f"WITH {cleaning_stages_sql()},\n{body[5:]}"
+    return f"WITH {cleaning_stages_sql()}\n{body}"
+
+
+def cleaned_fact_sql() -> str:
+    """The cleaned fact as one DuckDB statement over ``retail_data1``, ``retail_data2``, ``product_details``."""
+    return over_cleaned_fact("SELECT * FROM fact")
+
+
+# Reference SQL (DuckDB, over the stage expressions) of the audit, in rule order.
+QUALITY_AUDIT_SQL = """
+SELECT metric, value FROM (VALUES
+  (1, 'rows_retail_data1', (SELECT count(*) FROM retail_data1)),
+  (2, 'rows_retail_data2', (SELECT count(*) FROM retail_data2)),
+  (3, 'combined_rows', (SELECT count(*) FROM raw)),
+  (4, 'exact_duplicates_removed', (SELECT count(*) FROM raw) - (SELECT count(*) FROM (SELECT DISTINCT * FROM raw))),
+  (5, 'key_duplicates_removed', (SELECT count(*) FROM (SELECT DISTINCT * FROM raw)) - (SELECT count(*) FROM deduped)),
+  (6, 'failed_payments_removed', (SELECT count(*) FROM deduped) - (SELECT count(*) FROM successful)),
+  (7, 'invalid_dates_removed', (SELECT count(*) FROM successful) - (SELECT count(*) FROM standard)),
+  (8, 'unknown_categories', (SELECT count(*) FROM standard WHERE category = 'Unknown')),
+  (9, 'prices_imputed', (SELECT count(*) FROM standard s JOIN dim d ON s.product_id = d.product_id
+                          WHERE s.price IS NULL AND d.dim_price IS NOT NULL)),
+  (10, 'prices_irrecoverable_removed', (SELECT count(*) FROM enriched WHERE price IS NULL)),
+  (11, 'invalid_quantities_removed', (SELECT count(*) FROM enriched WHERE price IS NOT NULL) - (SELECT count(*) FROM measured)),
+  (12, 'final_rows', (SELECT count(*) FROM fact))
+) AS t(i, metric, value) ORDER BY i"""
