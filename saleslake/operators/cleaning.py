@@ -134,3 +134,70 @@ PARSE_SALE_DATES_SQL = "SELECT * FROM dated WHERE transaction_date IS NOT NULL"
 STANDARDIZE_SALE_TEXT_SQL = "SELECT * FROM standard"
 SALE_MEASURES_SQL = "SELECT * FROM derived"
 MASK_CONTACTS_SQL = "SELECT * FROM fact"
+
+
+# -- single-rule operators ----------------------------------------------------
+# The stage functions above fuse these rules into one projection per stage;
+# each rule is also available on its own.
+
+def parse_mixed_dates(df: DataFrame, col: str = "transaction_date", layouts=None) -> DataFrame:
+    """Replace a mixed date column by its ``timestamp_ntz`` reading (unreadable values become NULL)."""
+    from saleslake.functions.dates import DEFAULT_LAYOUTS
+
+    expr = parse_sale_date(col, df.schema[col].dataType, layouts or DEFAULT_LAYOUTS)
+    return _replace_columns(df, {col: expr})
+
+
+def drop_invalid_dates(df: DataFrame, col: str = "transaction_date") -> DataFrame:
+    return df.where(F.col(col).isNotNull())
+
+
+def standardize_category(df: DataFrame, aliases: dict[str, str] | None = None, col: str = "category") -> DataFrame:
+    """Map stripped, lower-cased spellings through ``aliases``; anything else becomes ``Unknown``."""
+    if aliases is None:
+        return _replace_columns(df, {col: standard_category(F.col(col))})
+    pairs = [x for k, v in aliases.items() for x in (F.lit(k.lower()), F.lit(v))]
+    mapped = F.try_element_at(F.create_map(*pairs), F.lower(strip(F.col(col))))
+    return _replace_columns(df, {col: F.coalesce(mapped, F.lit(UNKNOWN))})
+
+
+def standardize_channel(df: DataFrame, col: str = "purchase_location") -> DataFrame:
+    return _replace_columns(df, {col: standard_channel(F.col(col))})
+
+
+def standardize_city(df: DataFrame, col: str = "city") -> DataFrame:
+    return _replace_columns(df, {col: standard_city(F.col(col))})
+
+
+def standardize_payment(df: DataFrame, overrides: dict[str, str] | None = None, col: str = "payment_method") -> DataFrame:
+    """Strip and title-case, then replace whole values by ``overrides`` (``Upi`` to ``UPI`` by default)."""
+    if overrides is None:
+        return _replace_columns(df, {col: standard_payment(F.col(col))})
+    t = title(strip(F.col(col)))
+    pairs = [x for k, v in overrides.items() for x in (F.lit(k), F.lit(v))]
+    return _replace_columns(df, {col: F.coalesce(F.try_element_at(F.create_map(*pairs), t), t)})
+
+
+def filter_valid_quantity(df: DataFrame, col: str = "quantity") -> DataFrame:
+    return df.where(valid_quantity(col))
+
+
+def normalize_discount(df: DataFrame, col: str = "discount") -> DataFrame:
+    return _replace_columns(df, {col: normalized_discount(df, col)})
+
+
+def add_revenue(df: DataFrame) -> DataFrame:
+    """``revenue = price * quantity * (1 - discount)``, unrounded."""
+    return df.withColumn("revenue", F.col("price") * F.col("quantity") * (F.lit(1.0) - F.col("discount")))
+
+
+def add_calendar(df: DataFrame, col: str = "transaction_date") -> DataFrame:
+    """Calendar ``year``, ``month``, English ``month_name`` and ``quarter`` of a timestamp column."""
+    ts = F.col(col)
+    return df.select(
+        "*",
+        F.year(ts).alias("year"),
+        F.month(ts).alias("month"),
+        F.date_format(ts, "MMMM").alias("month_name"),
+        F.quarter(ts).alias("quarter"),
+    )

@@ -68,3 +68,31 @@ def enrich_from_products(df: DataFrame, dim: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB, over the cleaning stage expressions).
 ENRICH_FROM_PRODUCTS_SQL = "SELECT * FROM enriched WHERE price IS NOT NULL"
+
+
+# -- single-rule operators ----------------------------------------------------
+# ``enrich_from_products`` applies all three lookups over one join; these
+# apply one rule each (one join each) for callers that need only that rule.
+
+def _with_rule(df: DataFrame, dim: DataFrame, column: str) -> DataFrame:
+    looked = lookup_dimension(df, dim)
+    return looked.select(*[enriched_columns()[c].alias(c) if c == column else F.col(c) for c in df.columns])
+
+
+def correct_product_name(df: DataFrame, dim: DataFrame) -> DataFrame:
+    """The sheet's name verbatim when the product matches and it is not NULL, else the title-cased feed name."""
+    return _with_rule(df, dim, "product_name")
+
+
+def impute_price(df: DataFrame, dim: DataFrame) -> DataFrame:
+    """Fill a missing price from the sheet; a present price always wins."""
+    return _with_rule(df, dim, "price")
+
+
+def backfill_category(df: DataFrame, dim: DataFrame) -> DataFrame:
+    """Replace ``Unknown`` by the matched sheet category verbatim (NULL included)."""
+    return _with_rule(df, dim, "category")
+
+
+def drop_missing_price(df: DataFrame) -> DataFrame:
+    return df.where(F.col("price").isNotNull())

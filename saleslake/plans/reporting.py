@@ -87,3 +87,19 @@ def run_reporting(spark: SparkSession, feeds: dict[str, DataFrame], dim: DataFra
     for message in audit_warnings(audit.collect()):
         log.warning(message)
     return spark.createDataFrame(counts, RUN_SCHEMA)
+
+
+def write_cleaned(fact: DataFrame, out_dir: str) -> None:
+    """Write the cleaned fact as the ``retail_cleaned`` CSV folder, replacing earlier output."""
+    write_csv(fact, _join(out_dir, CLEANED_NAME))
+
+
+def write_kpis(tables: dict[str, DataFrame], out_dir: str) -> None:
+    """Write each named KPI table as a single-file CSV folder of that name, in the table's order."""
+    for name, table in tables.items():
+        write_csv(table, _join(out_dir, name), single_file=True)
+
+
+def run_pipeline(feeds: dict[str, DataFrame], dim: DataFrame, out_dir: str) -> DataFrame:
+    """Validate, clean, aggregate and export all outputs; ``(output_name, row_count)`` per output."""
+    return run_reporting(dim.sparkSession, feeds, dim, out_dir)

@@ -30,3 +30,9 @@ def validate_feed_schema(spark: SparkSession, feeds: dict[str, DataFrame], expec
         have = {normalize_header(c) for c in df.columns}
         rows += [(name, col, col in have) for col in expected]
     return spark.createDataFrame(rows, REPORT_SCHEMA)
+
+
+def validate_schema(sources: dict[str, DataFrame], expected=SALES_FIELDS) -> DataFrame:
+    """``(source, column, present)`` for every feed and expected column (a warning, never a rejection)."""
+    first = next(iter(sources.values()))
+    return validate_feed_schema(first.sparkSession, sources, expected)

@@ -257,3 +257,17 @@ def sheet_column_report(cells: DataFrame, expected=SALES_FIELDS, sheets=SALES_SH
     return headers.select(
         "source_path", "sheet", F.explode(exp).alias("column"), "_header"
     ).select("source_path", "sheet", "column", F.map_contains_key("_header", F.col("column")).alias("present"))
+
+
+def read_workbooks(spark: SparkSession, path: str, sheet: str) -> DataFrame:
+    """One named sheet of every ``.xlsx`` file under ``path``, first row as header.
+
+    Sales sheets give the sixteen fields as text with ``source_path`` and
+    ``row_number`` lineage; the product sheet gives typed product rows with an
+    ``_ord`` ordering them by file and row. A file that is not a workbook fails
+    the job with its path in the message.
+    """
+    cells = workbook_cells(read_workbook_files(spark, path), sheets=(sheet,))
+    if sheet == PRODUCT_SHEET:
+        return workbook_products(cells)
+    return _fields_from_cells(cells, SALES_FIELDS)
