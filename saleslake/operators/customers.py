@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saleslake.functions.numbers import MONEY_TYPE, money_sum
-from saleslake.operators.common import as_double, attach_scalars, exact_sum, month_index, non_null, safe_ratio
+from saleslake.operators.common import as_double, attach_scalars, exact_sum, month_index, non_null, ordered, safe_ratio
 from saleslake.operators.ranking import count_greater_than, count_less_than
 
 
@@ -87,7 +87,7 @@ def repeat_customer_rate_monthly(fact: DataFrame) -> DataFrame:
         "active_customers",
         "returning_customers",
         safe_ratio("returning_customers", "active_customers").alias("repeat_rate"),
-    ).orderBy("year", "month")
+    ).transform(ordered, "year", "month")
 
 
 def customer_cohort_retention(fact: DataFrame) -> DataFrame:
@@ -103,7 +103,7 @@ def customer_cohort_retention(fact: DataFrame) -> DataFrame:
         F.col("months_since").cast("int"),
         "customers",
         size.alias("cohort_size"),
-    ).withColumn("retention", safe_ratio("customers", "cohort_size")).orderBy("cohort_year", "cohort_month", "months_since")
+    ).withColumn("retention", safe_ratio("customers", "cohort_size")).transform(ordered, "cohort_year", "cohort_month", "months_since")
 
 
 def payment_mix_by_channel(fact: DataFrame) -> DataFrame:
@@ -114,7 +114,7 @@ def payment_mix_by_channel(fact: DataFrame) -> DataFrame:
         g.select(*keys, "transactions", as_double("_rev").alias("revenue"), as_double(chan).alias("_chan"))
         .withColumn("share", safe_ratio("revenue", "_chan"))
         .drop("_chan")
-        .orderBy("purchase_location", F.desc("revenue"), "payment_method")
+        .transform(ordered, "purchase_location", F.desc("revenue"), "payment_method")
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleslake.functions.numbers import money_sum
-from saleslake.operators.common import attach_scalars, month_index, non_null
+from saleslake.operators.common import attach_scalars, month_index, non_null, ordered
 
 
 def monthly_revenue_forecast(fact: DataFrame, horizon: int = 6, history_months: int = 36) -> DataFrame:
@@ -59,4 +59,4 @@ def monthly_revenue_forecast(fact: DataFrame, horizon: int = 6, history_months:
     )
     return out.withColumn(
         "forecast_revenue", F.greatest(F.lit(0.0), F.col("trend_revenue") * F.col("seasonal_factor"))
-    ).orderBy("category", "months_ahead")
+    ).transform(ordered, "category", "months_ahead")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saleslake.functions.numbers import money_sum
-from saleslake.operators.common import as_double, attach_scalars, exact_sum, non_null
+from saleslake.operators.common import as_double, attach_scalars, exact_sum, non_null, ordered
 
 
 def product_rank_in_category(fact: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def top_products_per_city(fact: DataFrame, k: int = 5) -> DataFrame:
     return (
         g.withColumn("rank", F.rank().over(w).cast("int"))
         .where(F.col("rank") <= k)
-        .orderBy("city", "rank", "product_id")
+        .transform(ordered, "city", "rank", "product_id")
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saleslake.operators.common import attach_scalars, exact_sum, non_null
+from saleslake.operators.common import attach_scalars, exact_sum, non_null, ordered
 
 
 def approx_unique_customers_monthly(fact: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
@@ -26,7 +26,7 @@ def approx_unique_customers_monthly(fact: DataFrame, rsd: float = 0.01, exact_be
     return (
         est.join(exact, ["year", "month"], "left")
         .select("year", "month", F.coalesce("_exact", "_est").cast("bigint").alias("est_customers"))
-        .orderBy("year", "month")
+        .transform(ordered, "year", "month")
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saleslake.functions.numbers import money_sum
-from saleslake.operators.common import as_double, exact_sum, growth_over_previous, non_null, safe_ratio
+from saleslake.operators.common import as_double, exact_sum, growth_over_previous, non_null, ordered, safe_ratio
 
 
 def revenue_by_city_month(fact: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def revenue_by_city_month(fact: DataFrame) -> DataFrame:
             money_sum("revenue").alias("revenue"),
             F.count_distinct("customer_id").alias("customers"),
         )
-        .orderBy("city", "year", "month")
+        .transform(ordered, "city", "year", "month")
     )
 
 
@@ -39,7 +39,7 @@ def category_share_by_city(fact: DataFrame) -> DataFrame:
             as_double(city_rev).alias("city_revenue"),
         )
         .withColumn("share", safe_ratio("revenue", "city_revenue"))
-        .orderBy("city", F.desc("share"), "category")
+        .transform(ordered, "city", F.desc("share"), "category")
     )
 
 
@@ -56,7 +56,7 @@ def revenue_year_over_year(fact: DataFrame) -> DataFrame:
         monthly.join(prev, ["year", "month"], "left")
         .withColumn("yoy_growth", safe_ratio(F.col("revenue") - F.col("prev_year_revenue"), F.col("prev_year_revenue")))
         .select("year", "month", "revenue", "prev_year_revenue", "yoy_growth")
-        .orderBy("year", "month")
+        .transform(ordered, "year", "month")
     )
 
 
@@ -77,7 +77,7 @@ def daily_revenue_running_total(fact: DataFrame) -> DataFrame:
         "transactions",
         as_double("_rev").alias("revenue"),
         as_double(F.sum("_rev").over(w)).alias("ytd_revenue"),
-    ).orderBy("sale_date")
+    ).transform(ordered, "sale_date")
 
 
 def city_revenue_rolling_7day(fact: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def city_revenue_rolling_7day(fact: DataFrame) -> DataFrame:
         "sale_date",
         as_double("_rev").alias("revenue"),
         as_double(F.sum("_rev").over(w)).alias("rolling_7d"),
-    ).orderBy("city", "sale_date")
+    ).transform(ordered, "city", "sale_date")
 
 
 def weekday_revenue(fact: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ def weekday_revenue(fact: DataFrame) -> DataFrame:
         money_sum("revenue").alias("revenue"),
         F.count_distinct("_d").alias("days"),
     )
-    return out.withColumn("avg_daily_revenue", safe_ratio("revenue", "days")).orderBy("purchase_location", "weekday")
+    return out.withColumn("avg_daily_revenue", safe_ratio("revenue", "days")).transform(ordered, "purchase_location", "weekday")
 
 
 # The standard categories and the pivot column each gets.
@@ -128,7 +128,7 @@ def revenue_pivot_quarter_category(fact: DataFrame) -> DataFrame:
     is_other = F.col("category").isNull() | ~F.col("category").isin(list(PIVOT_CATEGORIES))
     aggs.append(F.coalesce(money_sum(F.when(is_other, F.col("revenue"))), zero).alias("other"))
     aggs.append(F.coalesce(money_sum("revenue"), zero).alias("total"))
-    return fact.groupBy("year", "quarter").agg(*aggs).orderBy("year", "quarter")
+    return fact.groupBy("year", "quarter").agg(*aggs).transform(ordered, "year", "quarter")
 
 
 def revenue_rollup_city_category(fact: DataFrame) -> DataFrame:
@@ -139,7 +139,7 @@ def revenue_rollup_city_category(fact: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("transactions"), money_sum("revenue").alias("revenue"), F.grouping_id().alias("_g"))
     )
     level = F.when(F.col("_g") == 0, "city_category").when(F.col("_g") == 1, "city").otherwise("all")
-    return rolled.select(level.alias("level"), "city", "category", "transactions", "revenue").orderBy(
+    return rolled.select(level.alias("level"), "city", "category", "transactions", "revenue").transform(ordered, 
         "level", "city", "category"
     )
 
@@ -157,7 +157,7 @@ def discount_revenue(fact: DataFrame) -> DataFrame:
         as_double("_gross").alias("gross"),
         as_double("_rev").alias("revenue"),
         as_double(F.col("_gross") - F.col("_rev")).alias("discount_given"),
-    ).orderBy("discount")
+    ).transform(ordered, "discount")
 
 
 def daily_revenue_anomalies(fact: DataFrame, lookback: int = 28, threshold: float = 3.0) -> DataFrame:
@@ -187,7 +187,7 @@ def daily_revenue_anomalies(fact: DataFrame, lookback: int = 28, threshold: floa
     return (
         out.withColumn("z", z)
         .withColumn("is_anomaly", F.coalesce(F.abs(F.col("z")) > F.lit(threshold), F.lit(False)))
-        .orderBy("sale_date")
+        .transform(ordered, "sale_date")
     )
 
 

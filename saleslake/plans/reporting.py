@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -57,34 +56,60 @@ def export_cleaned_fact(fact: DataFrame, out_dir: str) -> DataFrame:
     return read_csv(fact.sparkSession, path, fact.schema)
 
 
-def export_kpis(fact: DataFrame, out_dir: str) -> list[tuple[str, str, int]]:
-    """Write each KPI as a CSV folder of its name; returns ``(name, header, rows written)``."""
-    out = []
-    for name in KPI_ORDER:
-        table = ALL_KPIS[name](fact)
-        path = _join(out_dir, name)
-        write_csv(table, path, single_file=True)
-        written = read_csv(fact.sparkSession, path, table.schema).count()
-        out.append((name, csv_header(table), written))
-    return out
+def _export_one(fact: DataFrame, out_dir: str, name: str) -> tuple[str, str, int]:
+    table = ALL_KPIS[name](fact)
+    path = _join(out_dir, name)
+    write_csv(table, path, single_file=True)
+    written = read_csv(fact.sparkSession, path, table.schema).count()
+    return name, csv_header(table), written
+
+
+def export_kpis(fact: DataFrame, out_dir: str, parallel: int = 4) -> list[tuple[str, str, int]]:
+    """Write each KPI as a CSV folder of its name; returns ``(name, header, rows written)`` in KPI order.
+
+    The KPI jobs are small next to the cleaning, so they are submitted from a
+    few threads at once and share the executors instead of queueing one by one.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        return list(pool.map(lambda n: _export_one(fact, out_dir, n), KPI_ORDER))
 
 
 def kpi_csv_export(spark: SparkSession, fact: DataFrame, out_dir: str) -> DataFrame:
     return spark.createDataFrame(export_kpis(fact, out_dir), EXPORT_SCHEMA)
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table under the shared checkpoint folder and return the stored table.
+
+    Later jobs read only the columns they need from it, and losing an
+    executor never sends them back through the cleaning lineage. Each call
+    writes a fresh folder, so concurrent runs do not share files.
+    """
+    import uuid
+
+    from saleslake.session import checkpoint_dir
+
+    path = f"{checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def run_reporting(spark: SparkSession, feeds: dict[str, DataFrame], dim: DataFrame, out_dir: str) -> DataFrame:
     """Validate, clean once, write the cleaned table, ten KPI tables and the audit; one row per output."""
+    from concurrent.futures import ThreadPoolExecutor
+
     warn_missing_fields(feeds)
-    fact = clean_transactions(feeds, dim).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    fact = materialize(clean_transactions(feeds, dim), "reporting_fact")
+    audit = quality_audit(feeds, dim)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        audit_done = pool.submit(write_csv, audit, _join(out_dir, "quality_audit"), True)
         counts = [(CLEANED_NAME, export_cleaned_fact(fact, out_dir).count())]
         counts += [(name, rows) for name, _, rows in export_kpis(fact, out_dir)]
-    finally:
-        fact.unpersist()
-    audit = quality_audit(feeds, dim)
-    write_csv(audit, _join(out_dir, "quality_audit"), single_file=True)
-    for message in audit_warnings(audit.collect()):
+        audit_done.result()
+    stored = read_csv(spark, _join(out_dir, "quality_audit"), audit.schema)
+    for message in audit_warnings(stored.collect()):
         log.warning(message)
     return spark.createDataFrame(counts, RUN_SCHEMA)
 

@@ -118,6 +118,7 @@ def test_sketch_error_bounds(spark, data_root):
             assert pid in got and math.isclose(got[pid], u, abs_tol=0.001 * total)
         if u < 0.009 * total:
             assert pid not in got
+    fact.unpersist()
 
 
 def test_sample_is_repeatable(spark, data_root):

@@ -10,6 +10,7 @@ def _plan(df):
 
 
 def test_fact_plan(spark, data_root):
+    spark.catalog.clearCache()
     plan = _plan(jobs.cleaned_fact(spark, os.path.join(data_root, "sf0.01")))
     assert plan.count("BroadcastHashJoin") + plan.count("SortMergeJoin") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
