@@ -67,12 +67,3 @@ def growth_over_previous(df: DataFrame, part: list[str], revenue: str = "revenue
     )
     return out.withColumn("growth", safe_ratio(F.col(revenue) - F.col("prev_revenue"), F.col("prev_revenue"))).drop("_mi")
 
-
-def ordered(df: DataFrame, *cols) -> DataFrame:
-    """Sort a report-sized result (one row per group of a bounded key) into a single ordered partition.
-
-    A global ``orderBy`` first samples its input to choose range boundaries,
-    an extra job that buys nothing for a few thousand rows; here the
-    aggregate stays parallel and only its output meets in one sorted task.
-    """
-    return df.repartition(1).sortWithinPartitions(*cols)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saleslake.functions.numbers import money_sum
-from saleslake.operators.common import growth_over_previous, non_null, ordered
+from saleslake.operators.common import growth_over_previous, non_null
 from saleslake.operators.kpi import kpi_city_category, kpi_revenue_by_category, kpi_revenue_by_product, kpi_summary
 
 
@@ -59,7 +59,7 @@ def top_products(fact: DataFrame, n: int = 10) -> DataFrame:
     top = kpi_revenue_by_product(fact).orderBy(F.desc("total_revenue"), *keys).limit(n)
     # at most n rows here, so ranking them in one window is bounded
     w = Window.orderBy(F.desc("total_revenue"), *keys)
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), *keys, "total_revenue").transform(ordered, "rank")
+    return top.select(F.row_number().over(w).cast("int").alias("rank"), *keys, "total_revenue").orderBy("rank")
 
 
 def category_growth(fact: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def revenue_by_city_channel(fact: DataFrame) -> DataFrame:
         non_null(fact, *keys)
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("transactions"), money_sum("revenue").alias("total_revenue"))
-        .transform(ordered, *keys)
+        .orderBy(*keys)
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleslake.functions.numbers import MONEY_TYPE, money_sum, round_half_even
-from saleslake.operators.common import non_null, ordered
+from saleslake.operators.common import non_null
 
 REV = "total_revenue"
 
@@ -20,8 +20,8 @@ REV = "total_revenue"
 def _revenue_by(fact: DataFrame, keys: list[str], order: str = "revenue") -> DataFrame:
     out = non_null(fact, *keys).groupBy(*keys).agg(money_sum("revenue").alias(REV))
     if order == "revenue":
-        return out.transform(ordered, F.desc(REV), *[F.asc(k) for k in keys])
-    return out.transform(ordered, *keys)
+        return out.orderBy(F.desc(REV), *[F.asc(k) for k in keys])
+    return out.orderBy(*keys)
 
 
 def kpi_summary(fact: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def kpi_city_category(fact: DataFrame) -> DataFrame:
         non_null(fact, *keys)
         .groupBy(*keys)
         .agg(F.count("transaction_id").alias("transactions"), money_sum("revenue").alias("revenue"))
-        .transform(ordered, *keys)
+        .orderBy(*keys)
     )
 
 
@@ -109,7 +109,7 @@ def kpi_quarterly(fact: DataFrame) -> DataFrame:
             F.count_distinct("customer_id").alias("unique_customers"),
             disc.alias("avg_discount"),
         )
-        .transform(ordered, "year", "quarter")
+        .orderBy("year", "quarter")
     )
 
 
