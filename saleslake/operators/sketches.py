@@ -67,3 +67,10 @@ def sampled_revenue_by_city(fact: DataFrame, fraction: float = 0.01, seed: int =
         F.count(F.lit(1)).alias("sampled_rows"),
         (exact_sum("revenue").cast("double") / F.lit(fraction)).alias("est_revenue"),
     )
+
+
+# Reference SQL (DuckDB, over the cleaning stage expressions): the exact heavy hitters.
+APPROX_TOP_PRODUCTS_BY_UNITS_SQL = """
+WITH u AS (SELECT product_id, sum(CAST(quantity AS DECIMAL(28,6))) AS units FROM fact
+           WHERE product_id IS NOT NULL GROUP BY product_id)
+SELECT product_id, CAST(units AS DOUBLE) AS est_units FROM u WHERE units >= 0.01 * (SELECT sum(units) FROM u)"""

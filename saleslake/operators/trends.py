@@ -262,3 +262,18 @@ SELECT discount, count(*) AS transactions,
        CAST(sum(CAST(revenue AS DECIMAL(28,6))) AS DOUBLE) AS revenue,
        CAST(sum(CAST(price * quantity AS DECIMAL(28,6))) - sum(CAST(revenue AS DECIMAL(28,6))) AS DOUBLE) AS discount_given
 FROM fact GROUP BY discount ORDER BY discount"""
+
+DAILY_REVENUE_ANOMALIES_SQL = """
+WITH d AS (SELECT CAST(transaction_date AS DATE) AS sale_date,
+                  CAST(sum(CAST(revenue AS DECIMAL(28,6))) AS DOUBLE) AS revenue FROM fact GROUP BY 1),
+cal AS (SELECT CAST(unnest(generate_series(CAST((SELECT min(sale_date) FROM d) AS TIMESTAMP),
+                                           CAST((SELECT max(sale_date) FROM d) AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS sale_date),
+s AS (SELECT cal.sale_date, coalesce(d.revenue, 0.0) AS revenue FROM cal LEFT JOIN d USING (sale_date)),
+w AS (SELECT sale_date, revenue, count(*) OVER win AS n, avg(revenue) OVER win AS m, stddev_pop(revenue) OVER win AS sd
+      FROM s WINDOW win AS (ORDER BY sale_date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
+SELECT sale_date, revenue,
+       CASE WHEN n >= 28 THEN m END AS baseline_mean,
+       CASE WHEN n >= 28 THEN sd END AS baseline_sd,
+       CASE WHEN n >= 28 AND sd <> 0 THEN (revenue - m) / sd END AS z,
+       coalesce(abs(CASE WHEN n >= 28 AND sd <> 0 THEN (revenue - m) / sd END) > 3, false) AS is_anomaly
+FROM w ORDER BY sale_date"""

@@ -36,3 +36,21 @@ def validate_schema(sources: dict[str, DataFrame], expected=SALES_FIELDS) -> Dat
     """``(source, column, present)`` for every feed and expected column (a warning, never a rejection)."""
     first = next(iter(sources.values()))
     return validate_feed_schema(first.sparkSession, sources, expected)
+
+
+def _validation_sql() -> str:
+    from saleslake.functions.text import duckdb_strip
+
+    expected = ", ".join(f"({i}, '{c}')" for i, c in enumerate(SALES_FIELDS))
+    header = f"replace(lower({duckdb_strip('column_name')}), ' ', '_')"
+    return f"""
+WITH e(i, col) AS (VALUES {expected}),
+h AS (SELECT table_name AS source, {header} AS col FROM information_schema.columns
+      WHERE table_name IN ('retail_data1', 'retail_data2')),
+s(source) AS (VALUES ('retail_data1'), ('retail_data2'))
+SELECT s.source, e.col AS "column", EXISTS (SELECT 1 FROM h WHERE h.source = s.source AND h.col = e.col) AS present
+FROM s CROSS JOIN e ORDER BY s.source, e.i"""
+
+
+# Reference SQL (DuckDB) over the views of the two feeds: expected columns present per feed.
+VALIDATE_FEED_SCHEMA_SQL = _validation_sql()

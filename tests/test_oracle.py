@@ -7,7 +7,7 @@ import pytest
 from saleslake import jobs
 from saleslake.operators import customers, dashboard, kpi, products, trends
 from saleslake.plans.fact import over_cleaned_fact
-from tests.helpers import duck, row_set
+from tests.helpers import duck, row_set, rows_match
 
 CASES = {
     "kpi_summary": (jobs.kpi_summary, kpi.KPI_SUMMARY_SQL),
@@ -49,7 +49,7 @@ def test_query_matches_sql(spark, data_root, name):
     got = job(spark, data_dir)
     rel = duck(data_dir).sql(over_cleaned_fact(sql))
     assert got.columns == rel.columns
-    assert row_set(tuple(r) for r in got.collect()) == row_set(rel.fetchall())
+    assert rows_match([tuple(r) for r in got.collect()], rel.fetchall())
 
 
 def test_ordered_outputs(spark, data_root):
