@@ -349,9 +349,12 @@ def clean_workbook_sales(spark, data_dir):
 # -- exports ------------------------------------------------------------------
 
 def _output_dir(spark, name):
+    """A fresh folder for this call's outputs under the shared checkpoint folder (nothing is overwritten)."""
+    import uuid
+
     from saleslake.session import checkpoint_dir
 
-    return f"{checkpoint_dir(spark)}/outputs/{name}"
+    return f"{checkpoint_dir(spark)}/outputs/{name}/{uuid.uuid4().hex}"
 
 
 def cleaned_fact_csv(spark, data_dir):

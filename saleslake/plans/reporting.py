@@ -80,8 +80,8 @@ def kpi_csv_export(spark: SparkSession, fact: DataFrame, out_dir: str) -> DataFr
     return spark.createDataFrame(export_kpis(fact, out_dir), EXPORT_SCHEMA)
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once as a Parquet table under the shared checkpoint folder and return the stored table.
+def materialize(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Write ``df`` once as a Parquet table under the shared checkpoint folder; the stored table and its path.
 
     Later jobs read only the columns they need from it, and losing an
     executor never sends them back through the cleaning lineage. Each call
@@ -93,7 +93,16 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
     path = f"{checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.parquet(path), path
+
+
+def remove_own_folder(spark: SparkSession, path: str | None) -> None:
+    """Delete a scratch folder this run created itself (the materialized fact), through Hadoop's file system."""
+    if not path:
+        return
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
 def run_reporting(spark: SparkSession, feeds: dict[str, DataFrame], dim: DataFrame, out_dir: str) -> DataFrame:
@@ -101,13 +110,14 @@ def run_reporting(spark: SparkSession, feeds: dict[str, DataFrame], dim: DataFra
     from concurrent.futures import ThreadPoolExecutor
 
     warn_missing_fields(feeds)
-    fact = materialize(clean_transactions(feeds, dim), "reporting_fact")
+    fact, fact_path = materialize(clean_transactions(feeds, dim), "reporting_fact")
     audit = quality_audit(feeds, dim)
     with ThreadPoolExecutor(max_workers=2) as pool:
         audit_done = pool.submit(write_csv, audit, _join(out_dir, "quality_audit"), True)
         counts = [(CLEANED_NAME, export_cleaned_fact(fact, out_dir).count())]
         counts += [(name, rows) for name, _, rows in export_kpis(fact, out_dir)]
         audit_done.result()
+    remove_own_folder(spark, fact_path)
     stored = read_csv(spark, _join(out_dir, "quality_audit"), audit.schema)
     for message in audit_warnings(stored.collect()):
         log.warning(message)
