@@ -103,15 +103,21 @@ def winners_with_lineage(feeds: dict[str, DataFrame], keep_extras: bool = True)
     Columns: the raw columns of the winning record, ``_source`` (the feed it is
     charged to), ``_raw_<i>`` (raw rows of feed i under the key) and
     ``_distinct_<i>`` (rows of feed i surviving the exact rule). An exact copy
-    found in several feeds is charged to the first feed name in sort order.
+    found in several feeds is charged to the first of them in the order the feeds are given.
     """
     names = list(feeds)
     combined = union_sources(feeds, source_col=SOURCE, keep_extras=keep_extras)
     data_cols = [c for c in combined.columns if c != SOURCE]
+    index = F.lit(None).cast("int")
+    for i, n in reversed(list(enumerate(names))):
+        index = F.when(F.col(SOURCE) == F.lit(n), F.lit(i)).otherwise(index)
+    # numeric buffers only, so the all-column aggregate can run as a hash aggregate
     exact = combined.groupBy(*data_cols).agg(
-        F.min(SOURCE).alias(SOURCE),
+        F.min(index).alias("_src_idx"),
         *[F.count_if(F.col(SOURCE) == F.lit(n)).alias(f"_raw_{i}") for i, n in enumerate(names)],
     )
+    name_of = F.create_map(*[x for i, n in enumerate(names) for x in (F.lit(i), F.lit(n))])
+    exact = exact.withColumn(SOURCE, name_of[F.col("_src_idx")]).drop("_src_idx")
     keys = list(DEDUP_KEY)
     rest = tiebreak_columns(combined.select(*data_cols), keys + [STATUS])
     keyed = exact.groupBy(*keys).agg(
