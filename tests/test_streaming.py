@@ -56,3 +56,9 @@ def test_stream_equals_batch_and_resumes(spark, landed, tmp_path):
     hourly_total = sum(r.transactions for r in cleaner.hourly_city_revenue().collect())
     on_time_with_city = batch.count() - late.count() - batch.where("city IS NULL").count() + late.where("city IS NULL").count()
     assert hourly_total == on_time_with_city
+    closed = cleaner.closed_hourly_city_revenue().collect()
+    assert 0 < len(closed) <= cleaner.hourly_city_revenue().count()
+    newest = max(r.exported_at for r in feeds["retail_data1"].unionByName(feeds["retail_data2"], allowMissingColumns=True).select("exported_at").collect())
+    from datetime import timedelta
+
+    assert all(r.window_end + timedelta(days=7) <= newest for r in closed)
