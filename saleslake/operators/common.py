@@ -42,14 +42,14 @@ def month_index(year="year", month="month") -> Column:
 
 
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Append the columns of a one-row aggregate to every row.
+    """Append the values of a one-row aggregate (grand totals, a reference date) to every row.
 
-    The one-row side has a proven size, so it is broadcast; the join is an
-    equi-join on a constant rather than a cross join.
+    The aggregate is computed first and its few values become typed literals,
+    so no join is needed and nothing but that single row reaches the driver.
     """
-    left = df.withColumn("_one", F.lit(1))
-    right = one_row.withColumn("_one", F.lit(1))
-    return left.join(F.broadcast(right), "_one").drop("_one")
+    row = one_row.first()
+    cols = [F.lit(row[f.name] if row is not None else None).cast(f.dataType).alias(f.name) for f in one_row.schema.fields]
+    return df.select("*", *cols)
 
 
 def growth_over_previous(df: DataFrame, part: list[str], revenue: str = "revenue") -> DataFrame:
