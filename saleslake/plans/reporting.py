@@ -138,3 +138,37 @@ def write_kpis(tables: dict[str, DataFrame], out_dir: str) -> None:
 def run_pipeline(feeds: dict[str, DataFrame], dim: DataFrame, out_dir: str) -> DataFrame:
     """Validate, clean, aggregate and export all outputs; ``(output_name, row_count)`` per output."""
     return run_reporting(dim.sparkSession, feeds, dim, out_dir)
+
+
+# Reference SQL (DuckDB, over the cleaning stage expressions) of the exports: each output's
+# header and row count follow from the query it holds.
+def _export_rows_sql() -> list[tuple[str, str, str]]:
+    from saleslake.operators import kpi
+
+    headers = {
+        "kpi_summary": "total_revenue,total_transactions,unique_customers,avg_order_value,avg_discount_pct",
+        "kpi_revenue_by_category": "category,total_revenue",
+        "kpi_revenue_by_city": "city,total_revenue",
+        "kpi_revenue_by_product": "product_id,product_name,category,total_revenue",
+        "kpi_revenue_monthly": "year,month,month_name,total_revenue",
+        "kpi_revenue_by_payment": "payment_method,total_revenue",
+        "kpi_revenue_by_channel": "purchase_location,total_revenue",
+        "kpi_city_category": "city,category,transactions,revenue",
+        "kpi_quarterly": "year,quarter,transactions,revenue,unique_customers,avg_discount",
+        "kpi_top_customers": "customer_id,customer_name,total_revenue",
+    }
+    return [(name, headers[name], getattr(kpi, f"{name.upper()}_SQL")) for name in KPI_ORDER]
+
+
+def _values(rows: list[str]) -> str:
+    return "SELECT * FROM (VALUES\n  " + ",\n  ".join(rows) + "\n)"
+
+
+KPI_CSV_EXPORT_SQL = _values(
+    [f"('{n}', '{h}', (SELECT count(*) FROM ({sql})))" for n, h, sql in _export_rows_sql()]
+) + " AS t(output_name, header, row_count)"
+
+RETAIL_REPORTING_RUN_SQL = _values(
+    [f"('{CLEANED_NAME}', (SELECT count(*) FROM fact))"]
+    + [f"('{n}', (SELECT count(*) FROM ({sql})))" for n, _, sql in _export_rows_sql()]
+) + " AS t(output_name, row_count)"
