@@ -63,9 +63,12 @@ def clean_transactions(spark, data_dir):
     import logging
 
     feeds, dim = _inputs(spark, data_dir)
+    _fact.warn_missing_fields(feeds)
     out = _output_dir(spark, "clean_transactions")
-    stored = _write_and_read(_fact.clean_transactions(feeds, dim), f"{out}/retail_cleaned")
-    audit = _write_and_read(_fact.quality_audit(feeds, dim), f"{out}/quality_audit")
+    # one pass over the feeds: the winners with every rule flag, stored once
+    flags = _write_and_read(_fact.audit_frame(_fact.winners_with_lineage(feeds), dim), f"{out}/_rule_flags")
+    stored = _write_and_read(_fact.fact_from_flags(flags), f"{out}/retail_cleaned")
+    audit = _write_and_read(_fact.quality_audit(feeds, dim, flags), f"{out}/quality_audit")
     for message in _fact.audit_warnings(audit.collect()):
         logging.getLogger(__name__).warning(message)
     return stored

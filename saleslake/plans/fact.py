@@ -132,9 +132,9 @@ def winners_with_lineage(feeds: dict[str, DataFrame], keep_extras: bool = True)
 def audit_frame(winners: DataFrame, dim: DataFrame) -> DataFrame:
     """Flags of every cleaning rule on the key winners, each conditional on surviving the earlier rules."""
     ok_status = is_successful()
-    ts = parsed_date(winners)
-    ok_date = ok_status & ts.isNotNull()
-    flagged = winners.select(
+    dated = with_parsed_date(winners)
+    ok_date = ok_status & F.col("_ts").isNotNull()
+    flagged = dated.select(
         "*",
         ok_status.alias("_ok_status"),
         ok_date.alias("_ok_date"),
@@ -155,10 +155,11 @@ def audit_frame(winners: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
-def audit_by_source_wide(feeds: dict[str, DataFrame], dim: DataFrame) -> DataFrame:
+def audit_by_source_wide(feeds: dict[str, DataFrame], dim: DataFrame, flags: DataFrame | None = None) -> DataFrame:
     """One row with a column ``<metric>__<i>`` per source index and metric."""
     names = list(feeds)
-    flags = audit_frame(winners_with_lineage(feeds), dim)
+    if flags is None:
+        flags = audit_frame(winners_with_lineage(feeds), dim)
     aggs = []
     for i, n in enumerate(names):
         mine = F.col(SOURCE) == F.lit(n)
@@ -195,10 +196,14 @@ def quality_audit_by_source(feeds: dict[str, DataFrame], dim: DataFrame) -> Data
     return wide.select(F.explode(F.array(*stacked)).alias("r")).select("r.*")
 
 
-def quality_audit(feeds: dict[str, DataFrame], dim: DataFrame) -> DataFrame:
-    """``(metric, value)`` in rule order; combined rows minus the six removals equals final rows."""
+def quality_audit(feeds: dict[str, DataFrame], dim: DataFrame, flags: DataFrame | None = None) -> DataFrame:
+    """``(metric, value)`` in rule order; combined rows minus the six removals equals final rows.
+
+    ``flags`` may be a stored :func:`audit_frame` of the same inputs, so that the
+    audit and the fact share one pass over the feeds.
+    """
     names = list(feeds)
-    wide = audit_by_source_wide(feeds, dim)
+    wide = audit_by_source_wide(feeds, dim, flags)
 
     def total(metric: str):
         return sum((F.col(f"{metric}__{i}") for i in range(1, len(names))), F.col(f"{metric}__0"))
@@ -210,6 +215,31 @@ def quality_audit(feeds: dict[str, DataFrame], dim: DataFrame) -> DataFrame:
     return wide.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
 
 
+def fact_from_flags(flags: DataFrame) -> DataFrame:
+    """The cleaned fact from an :func:`audit_frame`: the final rows, standardized, enriched, measured and masked.
+
+    It equals :func:`clean_transactions` of the same inputs, because the
+    flags carry the same winners, the parsed date and the looked-up sheet row.
+    """
+    from saleslake.operators.cleaning import standard_channel, standard_city, standard_payment
+    from saleslake.functions.text import title
+
+    raw_cols = [c for c in FACT_COLUMNS if c in flags.columns]
+    std_cat = standard_category(F.col("category"))
+    new = {
+        "transaction_date": F.col("_ts"),
+        "category": F.when((std_cat == F.lit(UNKNOWN)) & F.col("_matched"), F.col("_dim_category")).otherwise(std_cat),
+        "purchase_location": standard_channel(F.col("purchase_location")),
+        "city": standard_city(F.col("city")),
+        "payment_method": standard_payment(F.col("payment_method")),
+        "product_name": F.coalesce(F.col("_dim_name"), title(F.col("product_name"))),
+        "price": F.coalesce(F.col("price"), F.col("_dim_price")),
+    }
+    rows = flags.where(F.col("_final")).select(*[new[c].alias(c) if c in new else F.col(c) for c in raw_cols])
+    fact = rows.transform(sale_measures).transform(mask_contacts)
+    return fact.select(*[c for c in FACT_COLUMNS if c in fact.columns])
+
+
 def audit_warnings(audit_rows) -> list[str]:
     """Warning texts for failed dates and unknown categories from collected audit rows."""
     values = {r["metric"]: r["value"] for r in audit_rows}

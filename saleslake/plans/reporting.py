@@ -1,7 +1,9 @@
 """The batch reporting run: validate, clean once, aggregate, export.
 
-The cleaned fact is built once and persisted, so the ten KPIs and the export
-read it instead of recomputing the cleaning; each KPI is a partial aggregate,
+One pass over the feeds yields the duplicate winners with every rule flag,
+stored as a Parquet table in the shared checkpoint folder; the audit counts
+those flags and the cleaned fact is finished from them and stored too, so the
+ten KPIs and the export read it instead of recomputing the cleaning; each KPI is a partial aggregate,
 an exchange and a final aggregate over the persisted fact. Every output is a
 CSV folder written with Spark's overwrite mode, so a rerun (also after a stop
 part-way) replaces each output as a whole.
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from saleslake.operators.kpi import ALL_KPIS
-from saleslake.plans.fact import audit_warnings, clean_transactions, quality_audit
+from saleslake.plans.fact import audit_frame, audit_warnings, fact_from_flags, quality_audit, winners_with_lineage
 from saleslake.sources.csv_io import csv_header, read_csv, write_csv
 from saleslake.sources.feeds import warn_missing_fields
 
@@ -110,14 +112,18 @@ def run_reporting(spark: SparkSession, feeds: dict[str, DataFrame], dim: DataFra
     from concurrent.futures import ThreadPoolExecutor
 
     warn_missing_fields(feeds)
-    fact, fact_path = materialize(clean_transactions(feeds, dim), "reporting_fact")
-    audit = quality_audit(feeds, dim)
+    # one pass over the feeds gives the winners with every rule flag; the fact and
+    # the audit are both derived from that stored table
+    flags, flags_path = materialize(audit_frame(winners_with_lineage(feeds), dim), "reporting_flags")
+    fact, fact_path = materialize(fact_from_flags(flags), "reporting_fact")
+    audit = quality_audit(feeds, dim, flags)
     with ThreadPoolExecutor(max_workers=2) as pool:
         audit_done = pool.submit(write_csv, audit, _join(out_dir, "quality_audit"), True)
         counts = [(CLEANED_NAME, export_cleaned_fact(fact, out_dir).count())]
         counts += [(name, rows) for name, _, rows in export_kpis(fact, out_dir)]
         audit_done.result()
     remove_own_folder(spark, fact_path)
+    remove_own_folder(spark, flags_path)
     stored = read_csv(spark, _join(out_dir, "quality_audit"), audit.schema)
     for message in audit_warnings(stored.collect()):
         log.warning(message)
