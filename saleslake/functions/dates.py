@@ -48,13 +48,14 @@ class Layout:
 
 
 _YMD = r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})"
-_HMS = r"([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2}(?:\.[0-9]+)?)"
+_HMS = r"([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})"
+_HMS_FRACTION = r"([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2}(?:\.[0-9]+)?)"
 
 # Accepted layouts, tried in this order.
 DEFAULT_LAYOUTS: tuple[Layout, ...] = (
     Layout("yyyy-M-d", rf"^{_YMD}$", 1, 2, 3),
     Layout("yyyy-M-d H:m:s", rf"^{_YMD} {_HMS}$", 1, 2, 3, (4, 5, 6)),
-    Layout("yyyy-M-dTH:m:s", rf"^{_YMD}T{_HMS}$", 1, 2, 3, (4, 5, 6)),
+    Layout("yyyy-M-dTH:m:s", rf"^{_YMD}T{_HMS_FRACTION}$", 1, 2, 3, (4, 5, 6)),
     Layout("yyyy/M/d", r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})$", 1, 2, 3),
     Layout("M/d/yyyy", r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", 3, 1, 2),
     Layout("d/M/yyyy", r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", 3, 2, 1),

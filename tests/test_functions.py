@@ -89,6 +89,7 @@ DATE_CASES = {
     "": None,
     "3/4/2024 junk": None,
     "2024-03-15 25:00:00": None,
+    "2024-03-15 10:30:05.5": None,
     None: None,
 }
 
