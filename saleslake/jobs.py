@@ -1,8 +1,12 @@
 """Ready-to-run jobs: each reads the tables of a data folder and returns its result.
 
 Every job takes ``(spark, data_dir)``; ``data_dir`` holds ``retail_data1``,
-``retail_data2``, ``product_details`` and ``workbook_files`` as Parquet. The
-jobs are lazy: they return a DataFrame and leave the action to the caller.
+``retail_data2``, ``product_details`` and ``workbook_files`` as Parquet, and
+returns a DataFrame. Reports are lazy and leave the action to the caller; jobs
+whose purpose is to store something (the cleaned fact and its audit, the
+masked extract, the workbook tables, the CSV exports and the streaming
+tables) write it first, to a fresh folder under the shared checkpoint folder,
+and return what they stored.
 """
 
 from __future__ import annotations

@@ -123,3 +123,25 @@ def test_bad_workbook_fails_clearly(spark):
 
     with pytest.raises(WorkbookError, match="not a readable workbook"):
         list(decode_workbook("broken.xlsx", b"not a zip"))
+
+
+def test_workbook_cleaning_matches_feed_cleaning(spark):
+    """The golden fixture written into a workbook cleans to the same rows as from the feeds."""
+    from saleslake.plans.fact import clean_transactions
+    from saleslake.plans.workbooks import clean_workbook_sales
+    from tests.fixtures import DIM_ROWS, FEED_ROWS, FEED_SCHEMA, golden_inputs
+
+    names = [f.name for f in FEED_SCHEMA.fields]
+
+    def sheet(source):
+        rows = [[v for v in r] for _, s, r in FEED_ROWS if s == source]
+        return [names] + rows
+
+    products = [["product_id", "product_name", "category", "price"]] + [list(r[1:]) for r in sorted(DIM_ROWS)]
+    content = _xlsx({"product_details": products, "retail_data1": sheet("A"), "retail_data2": sheet("B")})
+    files = spark.createDataFrame([("golden.xlsx", bytearray(content))], "path string, content binary")
+    from_workbook = clean_workbook_sales(workbook_cells(files))
+    feeds, dim = golden_inputs(spark)
+    from_feeds = clean_transactions(feeds, dim, keep_extras=False)
+    assert from_workbook.columns == from_feeds.columns
+    assert from_workbook.exceptAll(from_feeds).count() == 0 and from_feeds.exceptAll(from_workbook).count() == 0

@@ -61,3 +61,16 @@ def test_grouped_plus_null_revenue_is_total(odd):
     by_city = sum(r.total_revenue for r in kpi_revenue_by_city(fact).collect())
     null_city = fact.where(F.col("city").isNull()).agg(money_total("revenue")).first()[0]
     assert abs(by_city + null_city - total) < 0.01
+
+
+def test_audit_by_source_adds_up(odd):
+    from saleslake.plans.fact import quality_audit_by_source
+
+    feeds, dim, _ = odd
+    audit = {r.metric: r.value for r in quality_audit(feeds, dim).collect()}
+    per = {}
+    for r in quality_audit_by_source(feeds, dim).collect():
+        per[r.metric] = per.get(r.metric, 0) + r.value
+    assert per.pop("input_rows") == audit["combined_rows"]
+    for metric, value in per.items():
+        assert value == audit[metric], metric
