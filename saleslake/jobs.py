@@ -471,3 +471,13 @@ def monthly_revenue_forecast(spark, data_dir):
     from saleslake.operators.forecast import monthly_revenue_forecast as _forecast
 
     return _forecast(cleaned_fact(spark, data_dir))
+
+
+def revenue_by_store(spark, data_dir):
+    """Records, revenue and distinct customers per store of system B."""
+    return reports.revenue_by_store(cleaned_fact(spark, data_dir))
+
+
+def contact_quality_by_source(spark, data_dir):
+    """Share of raw rows per feed whose email and phone can identify a customer."""
+    return reports.contact_quality_by_source(read_feeds(spark, data_dir))
