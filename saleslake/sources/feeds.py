@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from saleslake.functions.numbers import nan_to_null, number_text, plain_decimal
+from saleslake.functions.dates import strip_sql
+from saleslake.functions.numbers import PLAIN_DECIMAL
 from saleslake.functions.text import normalize_header
 from saleslake.schema import DIMENSION_NAME, FEED_EXTRAS, FEED_NAMES, RAW_TYPES, SALES_FIELDS
 
@@ -48,26 +49,41 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
-def _conform(c: Column, have: T.DataType, want: T.DataType, name: str) -> Column:
-    if name == "phone":
-        return number_text(c, have)
-    if isinstance(want, T.StringType):
-        if isinstance(have, (T.DoubleType, T.FloatType)):
-            return number_text(c, have)
-        return c.cast("string")
+def _number_text_sql(c: str) -> str:
+    """SQL of :func:`number_text` for a floating column: whole numbers without a fraction."""
+    return (
+        f"CASE WHEN isnan({c}) THEN NULL WHEN {c} = floor({c}) AND abs({c}) < 1e18 "
+        f"THEN CAST(CAST({c} AS BIGINT) AS STRING) "
+        f"ELSE CAST(CAST(CAST({c} AS DECIMAL(38,10)) AS DOUBLE) AS STRING) END"
+    )
+
+
+def _plain_decimal_sql(c: str, to: str) -> str:
+    """SQL of :func:`plain_decimal`: the stripped text as a number when it is a plain decimal."""
+    s = strip_sql(f"CAST({c} AS STRING)")
+    value = f"CAST(TRY_CAST({s} AS DECIMAL(38,6)) AS BIGINT)" if to == "bigint" else f"TRY_CAST({s} AS DOUBLE)"
+    pattern = PLAIN_DECIMAL.replace("\\", "\\\\")
+    return f"CASE WHEN {s} RLIKE '{pattern}' THEN {value} END"
+
+
+def _conform_sql(name: str, have: T.DataType, want: T.DataType) -> str:
+    """SQL casting one raw column to its contract type."""
+    c = f"`{name}`"
+    floating = isinstance(have, (T.DoubleType, T.FloatType))
+    if name == "phone" or isinstance(want, T.StringType):
+        if floating:
+            return _number_text_sql(c)
+        return f"CAST({c} AS STRING)"
     if isinstance(want, T.LongType):
         if isinstance(have, T.StringType):
-            return plain_decimal(c, "bigint")
-        if isinstance(have, (T.DoubleType, T.FloatType)):
-            return nan_to_null(c).cast("bigint")
-        return c.cast("bigint")
+            return _plain_decimal_sql(c, "bigint")
+        if floating:
+            return f"CAST(CASE WHEN NOT isnan({c}) THEN {c} END AS BIGINT)"
+        return f"CAST({c} AS BIGINT)"
     if isinstance(want, T.DoubleType):
-        if isinstance(have, T.StringType):
-            value = plain_decimal(c, "double")
-        else:
-            value = c.cast("double")
-        return nan_to_null(value)
-    return c.cast(want)
+        value = _plain_decimal_sql(c, "double") if isinstance(have, T.StringType) else f"CAST({c} AS DOUBLE)"
+        return f"CASE WHEN NOT isnan({value}) THEN {value} END"
+    return f"CAST({c} AS {want.simpleString()})"
 
 
 def conform_feed(df: DataFrame, keep_extras: bool = True) -> DataFrame:
@@ -75,20 +91,21 @@ def conform_feed(df: DataFrame, keep_extras: bool = True) -> DataFrame:
 
     Missing fields become typed NULL columns. ``exported_at`` and
     ``store_code`` are kept (NULL when absent) unless ``keep_extras`` is false;
-    other extra columns are dropped.
+    other extra columns are dropped. The casts are one SQL projection, built in
+    a single call.
     """
     df = normalize_columns(df)
     types = {f.name: f.dataType for f in df.schema.fields}
-    cols = []
     wanted = dict(RAW_TYPES)
     if keep_extras:
         wanted.update(FEED_EXTRAS)
+    exprs = []
     for name, want in wanted.items():
         if name in types:
-            cols.append(_conform(F.col(name), types[name], want, name).alias(name))
+            exprs.append(f"{_conform_sql(name, types[name], want)} AS `{name}`")
         else:
-            cols.append(F.lit(None).cast(want).alias(name))
-    return df.select(*cols)
+            exprs.append(f"CAST(NULL AS {want.simpleString()}) AS `{name}`")
+    return df.selectExpr(*exprs)
 
 
 def missing_fields(df: DataFrame) -> list[str]:
