@@ -95,8 +95,8 @@ def fit_languages(labelled: DataFrame, centroids: int = 6, texts_per_language: i
 
     The n-gram weights count every labelled text. The centroids are clustered
     from a random sample of about ``texts_per_language`` texts of each
-    language. A language's least cosine is half of what all but
-    ``rejected_share`` of its sampled texts reach, so ordinary texts stay.
+    language. A language's least cosine is a quarter of what all
+    but ``rejected_share`` of its sampled texts reach, so short texts stay too.
     """
     spark = labelled.sparkSession
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
@@ -116,7 +116,7 @@ def fit_languages(labelled: DataFrame, centroids: int = 6, texts_per_language: i
     def centres(pdf):
         v = np.stack(pdf["v"].to_numpy())
         c = _cluster(v, centroids)
-        least = np.quantile((v @ c.T).max(axis=1), rejected_share) / 2
+        least = np.quantile((v @ c.T).max(axis=1), rejected_share) / 4
         return pd.DataFrame({"lang": pdf["lang"].iloc[0], "least": float(least), "v": list(c.astype(np.float32))})
 
     fitted = (

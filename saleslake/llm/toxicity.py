@@ -28,6 +28,9 @@ from saleslake.llm.storage import stored
 
 #: Bytes of each dictionary's text.
 DICTIONARY_BYTES = 1 << 17
+#: Stands in both dictionaries and on both sides of each window: zstandard neither looks for matches in
+#: the last bytes of its input nor compresses what saves only a few, and the words are short.
+FRAME = b"the same words open every window|"
 #: Saved bytes per window are kept for so many distinct windows in a task, then measured anew.
 REMEMBERED = 400_000
 PIECE_CHARS = 1 << 18
@@ -45,10 +48,10 @@ def windows(text: str | None) -> Iterator[bytes]:
 
 
 def _compressor(words: bytes) -> zstandard.ZstdCompressor:
-    held = zstandard.ZstdCompressionDict(words, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    how = zstandard.ZstdCompressionParameters.from_level(
-        3, dict_size=len(words), min_match=3, strategy=zstandard.STRATEGY_BTOPT, write_content_size=False, write_checksum=False, write_dict_id=False)
-    return zstandard.ZstdCompressor(dict_data=held, compression_params=how)
+    # zstandard looks up every third place of a dictionary, so each word is held at three alignments
+    aligned = (words + b" " * ((1 - len(words)) % 3)) * 3 + FRAME
+    held = zstandard.ZstdCompressionDict(aligned, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    return zstandard.ZstdCompressor(level=3, dict_data=held, write_content_size=False, write_checksum=False, write_dict_id=False)
 
 
 @dataclass
@@ -58,7 +61,7 @@ class ToxicityModel:
     toxic: bytes
     ordinary: bytes
     slope: float = 1.0
-    middle: float = 2.5
+    middle: float = 5.0
     _saved: dict = field(default_factory=dict, repr=False)
 
     def __getstate__(self):
@@ -76,8 +79,8 @@ class ToxicityModel:
         most = 0
         for w in set(windows(text)):
             if (x := self._saved.get(w)) is None:
-                between = b" " + w + b" "
-                x = self._saved[w] = len(plain.compress(between)) - len(toxic.compress(between))
+                window = FRAME + b" " + w + b" " + FRAME
+                x = self._saved[w] = len(plain.compress(window)) - len(toxic.compress(window))
             if x > most:
                 most = x
         return float(most)
@@ -152,7 +155,7 @@ def _calibrated(model: ToxicityModel, seen: pd.DataFrame) -> ToxicityModel:
     levels = np.arange(0.5, 1 + max([4.0, *seen["saved"]]), 1.0)
     wrong = [seen["count"][(seen["saved"] > x) != (seen["toxic"] == 1)].sum() for x in levels]
     best = np.flatnonzero(np.array(wrong) == min(wrong))
-    model.middle = float(levels[best].mean()) if seen["toxic"].nunique() == 2 else 2.5
+    model.middle = float(levels[best].mean()) if seen["toxic"].nunique() == 2 else 5.0
     return model
 
 
