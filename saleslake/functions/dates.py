@@ -48,8 +48,8 @@ class Layout:
 
 
 _YMD = r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})"
-_HMS = r"([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})"
-_HMS_FRACTION = r"([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2}(?:\.[0-9]+)?)"
+_HMS = r"([0-9]{1,2}):([0-9]{1,2}):([0-5]?[0-9])"
+_HMS_FRACTION = r"([0-9]{1,2}):([0-9]{1,2}):([0-5]?[0-9](?:\.[0-9]+)?)"
 
 # Accepted layouts, tried in this order.
 DEFAULT_LAYOUTS: tuple[Layout, ...] = (

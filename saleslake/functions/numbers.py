@@ -23,7 +23,7 @@ def plain_decimal(c, to: str = "double") -> Column:
     """
     s = strip(_col(c).cast("string"))
     if to == "bigint":
-        value = s.try_cast(T.DecimalType(38, 6)).cast("bigint")
+        value = s.try_cast(T.DecimalType(38, 6)).try_cast("bigint")
     else:
         value = s.try_cast(to)
     return F.when(s.rlike(PLAIN_DECIMAL), value)

@@ -64,18 +64,29 @@ def clean_transactions(spark, data_dir):
     read the stored table; the audit counts every rule's removals, and failed
     dates or unknown categories are logged as warnings.
     """
-    import logging
+    from saleslake.plans.reporting import materialize, remove_own_folder
 
     feeds, dim = _inputs(spark, data_dir)
     _fact.warn_missing_fields(feeds)
     out = _output_dir(spark, "clean_transactions")
-    # one pass over the feeds: the winners with every rule flag, stored once
-    flags = _write_and_read(_fact.audit_frame(_fact.winners_with_lineage(feeds), dim), f"{out}/_rule_flags")
-    stored = _write_and_read(_fact.fact_from_flags(flags), f"{out}/retail_cleaned")
-    audit = _write_and_read(_fact.quality_audit(feeds, dim, flags), f"{out}/quality_audit")
+    # one pass over the feeds: the winners with every rule flag, stored for as long as this run needs them
+    flags, flags_path = materialize(_fact.audit_frame(_fact.winners_with_lineage(feeds), dim), "rule_flags")
+    try:
+        stored = _write_and_read(_fact.fact_from_flags(flags), f"{out}/retail_cleaned")
+        _store_audit(_fact.quality_audit(feeds, dim, flags), out)
+    finally:
+        remove_own_folder(spark, flags_path)
+    return stored
+
+
+def _store_audit(audit: DataFrame, out: str) -> DataFrame:
+    """Write the quality audit as a table and log a warning for failed dates and unknown categories."""
+    import logging
+
+    audit = _write_and_read(audit, f"{out}/quality_audit")
     for message in _fact.audit_warnings(audit.collect()):
         logging.getLogger(__name__).warning(message)
-    return stored
+    return audit
 
 
 def _write_and_read(df: DataFrame, path: str) -> DataFrame:
@@ -85,8 +96,9 @@ def _write_and_read(df: DataFrame, path: str) -> DataFrame:
 
 
 def quality_audit(spark, data_dir):
+    """Rows that each cleaning rule removes or touches; also stored as a table, with a warning for what went wrong."""
     feeds, dim = _inputs(spark, data_dir)
-    return _fact.quality_audit(feeds, dim)
+    return _store_audit(_fact.quality_audit(feeds, dim), _output_dir(spark, "quality_audit"))
 
 
 def quality_audit_by_source(spark, data_dir):
@@ -469,7 +481,9 @@ def customer_identity_groups(spark, data_dir):
 def monthly_revenue_forecast(spark, data_dir):
     """Six months of revenue forecast per category."""
     from saleslake.operators.forecast import monthly_revenue_forecast as _forecast
+    from saleslake.session import checkpoint_dir
 
+    checkpoint_dir(spark)
     return _forecast(cleaned_fact(spark, data_dir))
 
 

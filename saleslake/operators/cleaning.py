@@ -42,11 +42,15 @@ def parsed_date(df: DataFrame, col: str = "transaction_date") -> Column:
 
 
 def with_parsed_date(df: DataFrame, col: str = "transaction_date", out: str = "_ts") -> DataFrame:
-    """Add the parsed date as ``out``, stripping the text once in its own projection."""
+    """Add the parsed date as ``out``.
+
+    Text is stripped and read inside generators, which the optimizer does not
+    merge into later filters, so each is evaluated once per row.
+    """
     if df.schema[col].dataType.simpleString() != "string":
         return df.withColumn(out, parsed_date(df, col))
-    stripped = df.withColumn("_date_text", strip(F.col(col)))
-    return stripped.withColumn(out, parse_stripped_date("_date_text")).drop("_date_text")
+    stripped = df.select("*", F.explode(F.array(strip(F.col(col)))).alias("_date_text"))
+    return stripped.select("*", F.explode(F.array(parse_stripped_date("_date_text"))).alias(out)).drop("_date_text")
 
 
 def parse_sale_dates(df: DataFrame, col: str = "transaction_date") -> DataFrame:

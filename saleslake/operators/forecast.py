@@ -4,7 +4,7 @@ Per category, a least-squares trend line over the monthly revenue (computed
 from grouped sums, so no series leaves Spark) is multiplied by a seasonal
 factor per calendar month: the mean ratio of actual revenue to the trend in
 that month of earlier years (1 where there is none). Forecasts are floored at
-zero. Months count from the last month of the whole history.
+zero. The forecast begins after the last month with a usual number of sales.
 """
 
 from __future__ import annotations
@@ -16,15 +16,33 @@ from saleslake.functions.numbers import money_sum
 from saleslake.operators.common import attach_scalars, month_index, non_null
 
 
-def monthly_revenue_forecast(fact: DataFrame, horizon: int = 6, history_months: int = 36) -> DataFrame:
+#: A month belongs to the history when it has at least this share of a usual month's sales.
+LEAST_SHARE = 0.1
+
+
+def monthly_history(fact: DataFrame) -> DataFrame:
+    """Revenue per category and month ``x`` (months since year 0), without months that only misread dates fill.
+
+    Sales dated after their own export are left out, and so is every month with
+    far fewer sales than usual (the month size that half of all sales lie in).
+    """
+    if "exported_at" in fact.columns:
+        fact = fact.where("exported_at IS NULL OR transaction_date <= exported_at")
     monthly = (
-        non_null(fact, "category")
+        non_null(fact, "category", "year", "month")
         .groupBy("category", "year", "month")
-        .agg(money_sum("revenue").alias("revenue"))
+        .agg(money_sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("sales"))
         .withColumn("x", month_index().cast("double"))
+        .checkpoint()
     )
-    last = monthly.agg(F.max("x").alias("_last"))
-    hist = attach_scalars(monthly, last).where(F.col("x") > F.col("_last") - F.lit(history_months))
+    months = monthly.groupBy("x").agg(F.sum("sales").alias("n"))
+    usual = months.agg(F.expr("percentile(n, 0.5, n)")).first()[0] or 0.0
+    return monthly.join(months.where(F.col("n") >= LEAST_SHARE * usual), "x").drop("n", "sales")
+
+
+def monthly_revenue_forecast(fact: DataFrame, horizon: int = 6) -> DataFrame:
+    hist = monthly_history(fact)
+    last = hist.agg(F.max("x").alias("_last"))
     fit = hist.groupBy("category").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("x").alias("sx"),

@@ -99,7 +99,7 @@ def kpi_top_customers(fact: DataFrame, n: int = 20) -> DataFrame:
 
 def kpi_quarterly(fact: DataFrame) -> DataFrame:
     """Per calendar quarter: rows with an id, revenue, distinct customers, mean discount (a fraction)."""
-    disc = F.sum(F.col("discount").cast(MONEY_TYPE)).cast("double") / F.count(F.lit(1))
+    disc = F.sum(F.col("discount").cast("decimal(20,18)")).cast("double") / F.count(F.lit(1))
     return (
         non_null(fact, "year", "quarter")
         .groupBy("year", "quarter")

@@ -52,28 +52,27 @@ def _means(df: DataFrame, seg) -> dict[int, tuple[float, ...]]:
     return {r["segment"]: tuple(r[f] for f in FEATURES) for r in rows}
 
 
-def kmeans(features: DataFrame, k: int = 4, max_iter: int = 100) -> DataFrame:
-    """``(customer_id, segment)`` at a fixed point of Lloyd's algorithm."""
+def kmeans(features: DataFrame, k: int = 4) -> DataFrame:
+    """``(customer_id, segment)`` at a fixed point of Lloyd's algorithm: no customer changes segment any more."""
     score = sum((F.col(f) for f in FEATURES), F.lit(0.0))
     bounds = features.select(score.alias("_s")).approxQuantile("_s", [(i + 1) / k for i in range(k - 1)], 0.0)
-    init_seg = F.lit(0)
+    before = F.lit(0)
     for b in bounds:
-        init_seg = init_seg + F.when(score > F.lit(b), 1).otherwise(0)
-    found = _means(features, init_seg)
+        before = before + F.when(score > F.lit(b), 1).otherwise(0)
+    found = _means(features, before)
     centers = [found[i] for i in sorted(found)]
-    for _ in range(max_iter):
+    while True:
         while len(centers) < k:
-            seg, dist = _assign(features, centers)
+            _, dist = _assign(features, centers)
             far = features.select(*FEATURES, dist.alias("_d")).orderBy(F.desc("_d")).first()
             centers.append(tuple(far[f] for f in FEATURES))
         seg, _ = _assign(features, centers)
-        means = _means(features, seg)
-        new = [means[i] for i in sorted(means)]
-        if len(means) == len(centers) and new == centers:
-            break
-        centers = new
-    seg, _ = _assign(features, centers)
-    return features.select("customer_id", seg.cast("int").alias("segment"))
+        rows = features.groupBy(seg.alias("segment")).agg(*[F.avg(f).alias(f) for f in FEATURES], F.count_if(seg != before).alias("moved")).collect()
+        if not sum(r["moved"] for r in rows):
+            return features.select("customer_id", seg.cast("int").alias("segment"))
+        centers, before = [tuple(r[f] for f in FEATURES) for r in sorted(rows, key=lambda r: r["segment"])], seg
+        if len(centers) < k:
+            before = F.lit(-1)  # a segment ran empty: the numbers no longer correspond
 
 
 def customer_segments(fact: DataFrame, k: int = 4) -> DataFrame:

@@ -21,7 +21,6 @@ from saleslake.operators.cleaning import (
     UNKNOWN,
     mask_contacts,
     parse_sale_dates,
-    parsed_date,
     sale_measures,
     standard_category,
     standardize_sale_text,
@@ -29,7 +28,6 @@ from saleslake.operators.cleaning import (
 )
 from saleslake.operators.cleaning import with_parsed_date
 from saleslake.operators.dedup import STATUS, dedup_by_priority, dedup_sales, filter_successful, is_successful, tiebreak_columns
-from saleslake.plans.partitioning import spread_small_input
 from saleslake.operators.enrich import enrich_from_products, lookup_dimension
 from saleslake.schema import DEDUP_KEY, FACT_COLUMNS
 from saleslake.sources.feeds import read_dimension, read_feeds, union_sources, warn_missing_fields
@@ -71,16 +69,13 @@ def clean_transactions(feeds: dict[str, DataFrame], dim: DataFrame, keep_extras:
     per feed before the union. ``transaction_id`` is not unique in the result:
     a sale recorded under two date texts survives twice.
 
-    The date is parsed once, before the duplicate rule, and carried through
-    it inside the winning record (it depends only on the raw date text, a key
-    column, so it cannot change the winner); the date filter then runs on the
-    survivors instead of being evaluated a second time.
+    The date is read after the duplicate rule, so only for the survivors.
     """
     warn_missing_fields(feeds)
-    combined = spread_small_input(union_sources(feeds, keep_extras=keep_extras))
+    combined = union_sources(feeds, keep_extras=keep_extras)
     raw_cols = combined.columns
-    winners = filter_successful(dedup_by_priority(with_parsed_date(combined)))
-    dated = winners.where(F.col("_ts").isNotNull()).select(
+    winners = filter_successful(dedup_by_priority(combined))
+    dated = with_parsed_date(winners).where(F.col("_ts").isNotNull()).select(
         *[F.col("_ts").alias(c) if c == "transaction_date" else F.col(c) for c in raw_cols]
     )
     fact = (
@@ -140,7 +135,8 @@ def audit_frame(winners: DataFrame, dim: DataFrame) -> DataFrame:
         ok_date.alias("_ok_date"),
         (standard_category(F.col("category")) == F.lit(UNKNOWN)).alias("_unknown"),
     )
-    looked = lookup_dimension(flagged, dim)
+    # the winner is chosen, so contacts are needed no longer and never stored in clear
+    looked = lookup_dimension(mask_contacts(flagged), dim)
     filled = F.coalesce(F.col("price"), F.col("_dim_price"))
     ok_price = F.col("_ok_date") & filled.isNotNull()
     return looked.select(
@@ -216,7 +212,7 @@ def quality_audit(feeds: dict[str, DataFrame], dim: DataFrame, flags: DataFrame
 
 
 def fact_from_flags(flags: DataFrame) -> DataFrame:
-    """The cleaned fact from an :func:`audit_frame`: the final rows, standardized, enriched, measured and masked.
+    """The cleaned fact from an :func:`audit_frame`: the final rows, standardized, enriched and measured (the flags hold masked contacts).
 
     It equals :func:`clean_transactions` of the same inputs, because the
     flags carry the same winners, the parsed date and the looked-up sheet row.
@@ -236,7 +232,7 @@ def fact_from_flags(flags: DataFrame) -> DataFrame:
         "price": F.coalesce(F.col("price"), F.col("_dim_price")),
     }
     rows = flags.where(F.col("_final")).select(*[new[c].alias(c) if c in new else F.col(c) for c in raw_cols])
-    fact = rows.transform(sale_measures).transform(mask_contacts)
+    fact = rows.transform(sale_measures)
     return fact.select(*[c for c in FACT_COLUMNS if c in fact.columns])
 
 

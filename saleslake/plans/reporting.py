@@ -114,16 +114,19 @@ def run_reporting(spark: SparkSession, feeds: dict[str, DataFrame], dim: DataFra
     warn_missing_fields(feeds)
     # one pass over the feeds gives the winners with every rule flag; the fact and
     # the audit are both derived from that stored table
-    flags, flags_path = materialize(audit_frame(winners_with_lineage(feeds), dim), "reporting_flags")
-    fact, fact_path = materialize(fact_from_flags(flags), "reporting_fact")
-    audit = quality_audit(feeds, dim, flags)
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        audit_done = pool.submit(write_csv, audit, _join(out_dir, "quality_audit"), True)
-        counts = [(CLEANED_NAME, export_cleaned_fact(fact, out_dir).count())]
-        counts += [(name, rows) for name, _, rows in export_kpis(fact, out_dir)]
-        audit_done.result()
-    remove_own_folder(spark, fact_path)
-    remove_own_folder(spark, flags_path)
+    flags_path = fact_path = None
+    try:
+        flags, flags_path = materialize(audit_frame(winners_with_lineage(feeds), dim), "reporting_flags")
+        fact, fact_path = materialize(fact_from_flags(flags), "reporting_fact")
+        audit = quality_audit(feeds, dim, flags)
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            audit_done = pool.submit(write_csv, audit, _join(out_dir, "quality_audit"), True)
+            counts = [(CLEANED_NAME, export_cleaned_fact(fact, out_dir).count())]
+            counts += [(name, rows) for name, _, rows in export_kpis(fact, out_dir)]
+            audit_done.result()
+    finally:
+        remove_own_folder(spark, fact_path)
+        remove_own_folder(spark, flags_path)
     stored = read_csv(spark, _join(out_dir, "quality_audit"), audit.schema)
     for message in audit_warnings(stored.collect()):
         log.warning(message)

@@ -61,7 +61,7 @@ def _number_text_sql(c: str) -> str:
 def _plain_decimal_sql(c: str, to: str) -> str:
     """SQL of :func:`plain_decimal`: the stripped text as a number when it is a plain decimal."""
     s = strip_sql(f"CAST({c} AS STRING)")
-    value = f"CAST(TRY_CAST({s} AS DECIMAL(38,6)) AS BIGINT)" if to == "bigint" else f"TRY_CAST({s} AS DOUBLE)"
+    value = f"TRY_CAST(TRY_CAST({s} AS DECIMAL(38,6)) AS BIGINT)" if to == "bigint" else f"TRY_CAST({s} AS DOUBLE)"
     pattern = PLAIN_DECIMAL.replace("\\", "\\\\")
     return f"CASE WHEN {s} RLIKE '{pattern}' THEN {value} END"
 

@@ -15,6 +15,7 @@ import io
 import logging
 import re
 import zipfile
+import zlib
 from datetime import datetime, timedelta
 from xml.etree import ElementTree as ET
 
@@ -25,7 +26,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from saleslake.functions.text import strip
-from saleslake.plans.partitioning import spread_small_input
 from saleslake.schema import DIMENSION_FIELDS, SALES_FIELDS
 
 log = logging.getLogger(__name__)
@@ -147,12 +147,19 @@ def _cell_text(c, shared, date_styles, date1904):
 
 
 def decode_workbook(path: str, content: bytes, sheets=None):
-    """Yield ``(sheet, row_number, cells)`` for every row of the wanted sheets of one workbook."""
+    """Yield ``(sheet, row_number, cells)`` for every row of the wanted sheets of one workbook.
+
+    Damage in any part of the file raises a :class:`WorkbookError` that names it.
+    """
     try:
-        z = zipfile.ZipFile(io.BytesIO(content))
-        names, date1904 = _sheet_paths(z)
-    except (zipfile.BadZipFile, KeyError, ET.ParseError) as e:
+        yield from _decode(content, sheets)
+    except (zipfile.BadZipFile, zlib.error, EOFError, LookupError, ValueError, TypeError, AttributeError, NotImplementedError, ET.ParseError) as e:
         raise WorkbookError(f"{path} is not a readable workbook: {e}") from e
+
+
+def _decode(content: bytes, sheets):
+    z = zipfile.ZipFile(io.BytesIO(content))
+    names, date1904 = _sheet_paths(z)
     shared = _shared_strings(z)
     date_styles = _date_styles(z)
     for sheet, member in names.items():
@@ -175,14 +182,14 @@ def decode_workbook(path: str, content: bytes, sheets=None):
 
 def _decode_batches(batches, sheets):
     for pdf in batches:
-        out = {"source_path": [], "sheet": [], "row_number": [], "cells": []}
         for path, content in zip(pdf["path"], pdf["content"]):
+            out = {"source_path": [], "sheet": [], "row_number": [], "cells": []}
             for sheet, row, cells in decode_workbook(path, bytes(content), sheets):
                 out["source_path"].append(path)
                 out["sheet"].append(sheet)
                 out["row_number"].append(row)
                 out["cells"].append(cells)
-        yield pd.DataFrame(out)
+            yield pd.DataFrame(out)
 
 
 def workbook_cells(files: DataFrame, sheets=SALES_SHEETS + (PRODUCT_SHEET,)) -> DataFrame:
@@ -197,7 +204,7 @@ def workbook_cells(files: DataFrame, sheets=SALES_SHEETS + (PRODUCT_SHEET,)) ->
 
     ship_by_value(sys.modules[__name__])
     wanted = tuple(sheets)
-    listing = spread_small_input(files.select("path", "content"))
+    listing = files.select("path", "content").repartition("path")
     return listing.mapInPandas(lambda it: _decode_batches(it, wanted), CELL_ROWS)
 
 
