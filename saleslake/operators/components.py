@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 def _to_smallest(edges: DataFrame) -> DataFrame:
     """For each ``a`` the smallest of itself and its neighbours ``b``, beside every edge."""
-    return edges.join(edges.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("low")), "a")
+    low = edges.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("low"))
+    # dealt out anew, so that the join's sides are plain exchanges and a node with very many edges can be split
+    return edges.join(low.hint("rebalance"), "a")
 
 
 def _larger_neighbours(edges: DataFrame) -> DataFrame:
