@@ -103,7 +103,8 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
         F.count(F.lit(1)).alias("group_size"),
         F.min(F.struct((-F.col("chars")).alias("c"), F.col("doc_id").isNull().alias("i"), "doc_id", "uid")).alias("best"),
     )
-    return named.join(best, ["depth", "name"]).select(
+    # dealt out anew, so that the join's sides are plain exchanges and a group of very many copies can be split
+    return named.join(best.hint("rebalance"), ["depth", "name"]).select(
         "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size",
         (F.col("uid") == F.col("best.uid")).alias("kept"), F.lower(F.hex("sha")).alias("text_sha256"),
     )

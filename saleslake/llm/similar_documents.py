@@ -144,7 +144,7 @@ def similar_documents(docs: DataFrame, similarity: float = 0.8, words: int = 5,
     # texts that share a prefix in a tree hang together through the smallest of them
     prefixes = stored(first.select("text_id", F.posexplode("prefixes").alias("tree", "prefix")))
     shared = prefixes.groupBy("tree", "prefix").agg(F.min("text_id").alias("low"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    groups = stored(connected_components(prefixes.join(shared, ["tree", "prefix"]).select("text_id", "low")))
+    groups = stored(connected_components(prefixes.join(shared.hint("rebalance"), ["tree", "prefix"]).select("text_id", "low")))
     members = groups.select(F.col("node").alias("text_id"), "component").unionByName(
         groups.select(F.col("component").alias("text_id"), "component").distinct())
 
