@@ -37,9 +37,11 @@ class TokenEncoder:
 
     def __init__(self, ranks: bytes):
         self.ranks = ranks
+        #: Ids travel as two bytes each where the vocabulary allows.
+        self.stored = "<u2" if ranks.count(b"\n") < 1 << 16 else "<u4"
 
     def __getstate__(self):
-        return {"ranks": self.ranks}
+        return {"ranks": self.ranks, "stored": self.stored}
 
     def _load(self):
         import tiktoken
@@ -90,25 +92,26 @@ def _axes() -> np.ndarray:
     return np.random.default_rng(17).normal(size=(BUCKETS, AXES))
 
 
-def curve_position(ids: np.ndarray, axes: np.ndarray) -> int:
-    """Where on the curve a document with these token ids lies."""
-    v = np.log1p(np.bincount(ids % BUCKETS, minlength=BUCKETS))
-    v -= v.mean()
-    spread = (v / max(np.linalg.norm(v), 1e-9)) @ axes
-    cell = np.clip((1 + np.tanh(spread)) / 2 * (1 << BITS), 0, (1 << BITS) - 1).astype(np.int64)
-    return int(hilbert_index(cell[None])[0])
+def curve_positions(documents: list[np.ndarray], axes: np.ndarray) -> np.ndarray:
+    """Where on the curve documents with these token ids lie."""
+    spread = np.zeros((len(documents), AXES))
+    for i, ids in enumerate(documents):
+        v = np.log1p(np.bincount(ids % BUCKETS, minlength=BUCKETS))
+        v -= v.mean()
+        spread[i] = (v @ axes) / max(np.sqrt(v @ v), 1e-9)
+    cells = np.clip((1 + np.tanh(spread)) / 2 * (1 << BITS), 0, (1 << BITS) - 1)
+    return hilbert_index(cells.astype(np.int64))
 
 
 def tokenized(docs: DataFrame, encoder: TokenEncoder, end_id: int = 0) -> DataFrame:
-    """Token parts: doc_id, place on the curve, start, doc_tokens and ids (little-endian unsigned 32-bit)."""
+    """Token parts: doc_id, place on the curve, start, doc_tokens and ids (of type ``encoder.stored``)."""
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         axes = _axes()
         for pdf in batches:
             out = []
-            for doc_id, text in zip(pdf["doc_id"], pdf["text"]):
-                ids = np.append(encoder.encode(text), np.array([end_id], "<u4"))
-                place = curve_position(ids, axes)
+            documents = [np.append(encoder.encode(text), end_id).astype(encoder.stored) for text in pdf["text"]]
+            for doc_id, place, ids in zip(pdf["doc_id"], curve_positions(documents, axes), documents):
                 out += [(doc_id, place, at, len(ids), ids[at:at + PART_TOKENS].tobytes()) for at in range(0, len(ids), PART_TOKENS)]
             yield pd.DataFrame(out, columns=["doc_id", "place", "start", "doc_tokens", "ids"]).astype({"doc_id": "Int64"})
 
@@ -134,7 +137,8 @@ def pack(docs: DataFrame, encoder: TokenEncoder, sequence_tokens: int = 1024, en
         names = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
         for pdf in batches:
             out = []
-            for doc_id, start, doc_tokens, ids in zip(pdf["doc_id"], pdf["start"], pdf["doc_tokens"], pdf["ids"]):
+            for doc_id, start, doc_tokens, part in zip(pdf["doc_id"], pdf["start"], pdf["doc_tokens"], pdf["ids"]):
+                ids = np.frombuffer(part, encoder.stored).astype("<u4").tobytes()
                 at, n = 0, len(ids) // 4
                 while at < n:
                     take = min(n - at, sequence_tokens - used)
