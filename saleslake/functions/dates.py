@@ -1,15 +1,15 @@
 """Reading mixed sale dates: spreadsheet serial days and a list of text layouts.
 
-Every layout is a regular expression plus the order of its year, month and day
-groups. A text is read by the first layout that yields a valid calendar date,
-so month-first readings win whenever both are valid (``04/05/2024`` is 5 April)
-and day-first ones apply otherwise (``13/04/2024`` is 13 April). Impossible
-dates such as ``2024-02-30`` give NULL. Everything stays in JVM expressions.
+Numeric layouts are rewritten to year-month-day order and cast once. Where the
+order of month and day is open, the month-first reading wins whenever it is a
+valid date (``04/05/2024`` is 5 April) and the day-first one applies otherwise
+(``13/04/2024`` is 13 April). Impossible dates such as ``2024-02-30`` give
+NULL. Everything stays in JVM expressions, short enough to be compiled.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,81 +22,52 @@ SERIAL_EPOCH = "1899-12-30"
 # Optional minus, 1 to 6 digits, optional fraction: a serial day number.
 SERIAL_PATTERN = r"^-?[0-9]{1,6}(\.[0-9]+)?$"
 
-# English month names, in calendar order.
-MONTH_NAMES = [
-    "january", "february", "march", "april", "may", "june",
-    "july", "august", "september", "october", "november", "december",
-]
 
+class Layout(NamedTuple):
+    """A numeric date layout and how its groups give ``year-month-day``.
 
-@dataclass(frozen=True)
-class Layout:
-    """A text date layout: a regex and which group holds each field.
-
-    ``month_name`` is ``"full"`` or ``"abbr"`` when the month group is a word.
-    ``century`` is added to a two-digit year.
+    ``day_first`` is the second reading, for layouts that leave the order open.
     """
 
-    name: str
     pattern: str
-    year: int
-    month: int
-    day: int
-    time: tuple[int, int, int] | None = None
-    month_name: str | None = None
-    century: int = 0
+    date: str
+    day_first: str | None = None
 
 
-_YMD = r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})"
-_HMS = r"([0-9]{1,2}):([0-9]{1,2}):([0-5]?[0-9])"
-_HMS_FRACTION = r"([0-9]{1,2}):([0-9]{1,2}):([0-5]?[0-9](?:\.[0-9]+)?)"
+_YEAR, _ONE_OR_TWO = "([0-9]{4})", "([0-9]{1,2})"
 
-# Accepted layouts, tried in this order.
 DEFAULT_LAYOUTS: tuple[Layout, ...] = (
-    Layout("yyyy-M-d", rf"^{_YMD}$", 1, 2, 3),
-    Layout("yyyy-M-d H:m:s", rf"^{_YMD} {_HMS}$", 1, 2, 3, (4, 5, 6)),
-    Layout("yyyy-M-dTH:m:s", rf"^{_YMD}T{_HMS_FRACTION}$", 1, 2, 3, (4, 5, 6)),
-    Layout("yyyy/M/d", r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})$", 1, 2, 3),
-    Layout("M/d/yyyy", r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", 3, 1, 2),
-    Layout("d/M/yyyy", r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", 3, 2, 1),
-    Layout("M/d/yy", r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$", 3, 1, 2, century=2000),
-    Layout("d/M/yy", r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$", 3, 2, 1, century=2000),
-    Layout("M-d-yyyy", r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$", 3, 1, 2),
-    Layout("d-M-yyyy", r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$", 3, 2, 1),
-    Layout("d-MMM-yyyy", r"^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$", 3, 2, 1, month_name="abbr"),
-    Layout("MMMM d, yyyy", r"^([A-Za-z]+) ([0-9]{1,2}), ([0-9]{4})$", 3, 1, 2, month_name="full"),
-    Layout("yyyyMMdd", r"^([0-9]{4})([0-9]{2})([0-9]{2})$", 1, 2, 3),
+    Layout(f"^{_YEAR}/{_ONE_OR_TWO}/{_ONE_OR_TWO}$", "$1-$2-$3"),
+    Layout("^([0-9]{4})([0-9]{2})([0-9]{2})$", "$1-$2-$3"),
+    Layout(f"^{_ONE_OR_TWO}/{_ONE_OR_TWO}/([0-9]{{2}})$", "20$3-$1-$2", "20$3-$2-$1"),
+    Layout(rf"^{_ONE_OR_TWO}([-/]){_ONE_OR_TWO}\2{_YEAR}$", "$4-$1-$3", "$4-$3-$1"),
 )
+# Layouts with an English month name, and their datetime patterns.
+NAMED_MONTH_LAYOUTS = {
+    "^[0-9]{1,2}-[A-Za-z]{3}-[0-9]{4}$": "d-MMM-yyyy",
+    "^[A-Za-z]+ [0-9]{1,2}, [0-9]{4}$": "MMMM d, yyyy",
+}
+
+_ISO_DATE = "[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
+_CLOCK = "[0-9]{1,2}:[0-9]{1,2}:[0-5]?[0-9]"
+# Year-month-day, alone or with a time; only the form with T may hold a fraction of a second.
+ISO_PATTERN = rf"^{_ISO_DATE}( {_CLOCK}|T{_CLOCK}(\.[0-9]+)?)?$"
 
 
-def _month_sql(kind: str, text: str) -> str:
-    names = MONTH_NAMES if kind == "full" else [m[:3] for m in MONTH_NAMES]
-    pairs = ", ".join(f"'{n}', {i}" for i, n in enumerate(names, start=1))
-    return f"try_element_at(map({pairs}), lower({text}))"
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\") + "'"
 
 
-def _layout_sql(s: str, layout: Layout) -> str:
-    """SQL of one layout over the stripped text ``s``: NULL unless it matches and forms a valid date."""
-    pattern = layout.pattern.replace("\\", "\\\\")
+def _reading_sql(s: str, rewrites) -> str:
+    """SQL of ``s`` as a timestamp after rewriting it to year-month-day; NULL unless that gives a valid date."""
+    for pattern, date in rewrites:
+        s = f"regexp_replace({s}, {_quoted(pattern)}, '{date}')"
+    return f"CASE WHEN {s} RLIKE {_quoted(ISO_PATTERN)} THEN TRY_CAST({s} AS TIMESTAMP_NTZ) END"
 
-    def group(i: int) -> str:
-        return f"regexp_extract({s}, '{pattern}', {i})"
 
-    year = f"(CAST({group(layout.year)} AS INT) + {layout.century})"
-    if layout.month_name:
-        month = _month_sql(layout.month_name, group(layout.month))
-    else:
-        month = f"CAST({group(layout.month)} AS INT)"
-    day = f"CAST({group(layout.day)} AS INT)"
-    if layout.time:
-        h, m, sec = layout.time
-        # keep at most microseconds of a fractional second
-        seconds = f"CAST(regexp_extract({group(sec)}, '^([0-9]{{1,2}}(?:\\\\.[0-9]{{1,6}})?)', 1) AS DECIMAL(8,6))"
-        hour, minute = f"CAST({group(h)} AS INT)", f"CAST({group(m)} AS INT)"
-    else:
-        hour, minute, seconds = "0", "0", "CAST(0 AS DECIMAL(8,6))"
-    value = f"try_make_timestamp_ntz({year}, {month}, {day}, {hour}, {minute}, {seconds})"
-    return f"CASE WHEN {s} RLIKE '{pattern}' THEN {value} END"
+def _named_month_sql(s: str) -> str:
+    cases = " ".join(f"WHEN {s} RLIKE '{p}' THEN try_to_date({s}, '{f}')" for p, f in NAMED_MONTH_LAYOUTS.items())
+    return f"CAST(CASE {cases} END AS TIMESTAMP_NTZ)"
 
 
 def serial_to_timestamp(days: Column) -> Column:
@@ -115,20 +86,21 @@ def strip_sql(column_sql: str) -> str:
 
 def stripped_date_sql(s: str, layouts=DEFAULT_LAYOUTS) -> str:
     """SQL reading already-stripped date text ``s`` (a column or SQL expression)."""
-    serial = SERIAL_PATTERN.replace("\\", "\\\\")
     days = f"CAST(regexp_extract({s}, '^(-?[0-9]+)', 1) AS INT)"
-    texts = ", ".join(_layout_sql(s, layout) for layout in layouts)
+    first = _reading_sql(s, [(x.pattern, x.date) for x in layouts])
+    second = _reading_sql(s, [(x.pattern, x.day_first) for x in layouts if x.day_first])
     return (
-        f"CASE WHEN {s} RLIKE '{serial}' "
+        f"CASE WHEN {s} RLIKE {_quoted(SERIAL_PATTERN)} "
         f"THEN CAST(date_add(DATE'{SERIAL_EPOCH}', {days}) AS TIMESTAMP_NTZ) "
-        f"ELSE coalesce({texts}) END"
+        f"WHEN {s} RLIKE '[A-Za-z]{{3}}' THEN {_named_month_sql(s)} "
+        f"ELSE coalesce({first}, {second}) END"
     )
 
 
 def parse_stripped_date(name: str, layouts=DEFAULT_LAYOUTS) -> Column:
     """Read the already-stripped date text of column ``name``; see :func:`parse_sale_date`.
 
-    The layout chain is one SQL expression built in a single call; taking the
+    The layouts are one SQL expression built in a single call; taking the
     stripped text as a column lets the caller compute it once.
     """
     return F.expr(stripped_date_sql(f"`{name}`", layouts))
@@ -139,7 +111,7 @@ def parse_sale_date(name: str, dtype: T.DataType = T.StringType(), layouts=DEFAU
 
     Temporal columns pass through, numeric ones are serial days, and text is a
     serial when it is a number of at most six digits (its integer part counts,
-    toward zero), else the first matching layout that forms a valid date.
+    toward zero), else read by its layout.
     Surrounding white space is ignored.
     """
     c = F.col(name)
