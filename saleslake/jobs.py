@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from saleslake.operators import customers, dashboard, kpi, products, reports, sketches, trends
+from saleslake.operators import customers, dashboard, kpi, master_data, products, reports, sketches, trends
 from saleslake.operators.cleaning import mask_contacts as _mask, parse_sale_dates as _parse
 from saleslake.operators.cleaning import sale_measures as _measures, standardize_sale_text as _standardize
 from saleslake.operators.enrich import enrich_from_products as _enrich
@@ -309,6 +309,35 @@ def payment_failure_rate(spark, data_dir):
     return reports.payment_failure_rate(read_feeds(spark, data_dir))
 
 
+# -- master data and restatements ---------------------------------------------
+
+def customer_master(spark, data_dir):
+    """One record per customer with the latest usable name, city and masked contacts, written as a table."""
+    found = master_data.customer_master(read_feeds(spark, data_dir))
+    return _write_and_read(found, f"{_output_dir(spark, 'customer_master')}/customers")
+
+
+def product_sheet_gaps(spark, data_dir):
+    """Products that sell but are missing from the product sheet, with a proposed sheet row each."""
+    return master_data.product_sheet_gaps(parse_sale_dates(spark, data_dir), read_dimension(spark, data_dir))
+
+
+def cross_system_sale_merge(spark, data_dir):
+    """The cleaned fact with each sale once, although both systems recorded it under different date texts."""
+    from saleslake.plans.restatement import merge_cross_system_sales
+
+    out = _output_dir(spark, "cross_system_sale_merge")
+    fact = _write_and_read(cleaned_fact(spark, data_dir), f"{out}/retail_cleaned")
+    return _write_and_read(merge_cross_system_sales(fact), f"{out}/merged_sales")
+
+
+def revenue_by_month_close(spark, data_dir):
+    """Each month's revenue as it stood at every month-end close."""
+    from saleslake.plans.restatement import revenue_by_month_close as _closes
+
+    return _closes(*_inputs(spark, data_dir))
+
+
 # -- sketches and samples -----------------------------------------------------
 
 def approx_unique_customers_monthly(spark, data_dir):
@@ -365,6 +394,23 @@ def clean_workbook_sales(spark, data_dir):
     return _write_and_read(_clean(cells), f"{_output_dir(spark, 'clean_workbook_sales')}/workbook_cleaned")
 
 
+def workbook_quality_audit(spark, data_dir):
+    """Per workbook, the rows that each cleaning rule removes or touches, to find bad export batches."""
+    from saleslake.plans.workbooks import decoded_cells, warn_failing_files, workbook_quality_audit as _audit
+
+    files = _workbook_files(spark, data_dir)
+    audit = _write_and_read(_audit(files, decoded_cells(files)), f"{_output_dir(spark, 'workbook_quality_audit')}/audit")
+    warn_failing_files(audit)
+    return audit
+
+
+def workbook_reporting_run(spark, data_dir):
+    """The spreadsheet exports decoded, cleaned and exported as the cleaned table plus ten KPI tables."""
+    from saleslake.plans.workbooks import run_workbook_reporting
+
+    return run_workbook_reporting(_workbook_files(spark, data_dir), _output_dir(spark, "workbook_reporting_run"))
+
+
 # -- exports ------------------------------------------------------------------
 
 def _output_dir(spark, name):

@@ -72,19 +72,21 @@ def clean_transactions(feeds: dict[str, DataFrame], dim: DataFrame, keep_extras:
     The date is read after the duplicate rule, so only for the survivors.
     """
     warn_missing_fields(feeds)
-    combined = union_sources(feeds, keep_extras=keep_extras)
-    raw_cols = combined.columns
-    winners = filter_successful(dedup_by_priority(combined))
-    dated = with_parsed_date(winners).where(F.col("_ts").isNotNull()).select(
-        *[F.col("_ts").alias(c) if c == "transaction_date" else F.col(c) for c in raw_cols]
-    )
-    fact = (
-        dated.transform(standardize_sale_text)
+    fact = mask_contacts(measured_sales(dedup_by_priority(union_sources(feeds, keep_extras=keep_extras)), dim))
+    return fact.select(*[c for c in FACT_COLUMNS if c in fact.columns])
+
+
+def measured_sales(winners: DataFrame, dim: DataFrame) -> DataFrame:
+    """The successful ones of ``winners`` (one row per duplicate key), dated, standardized, enriched and measured.
+
+    Contacts are still in clear; further columns are kept.
+    """
+    return (
+        parse_sale_dates(filter_successful(winners))
+        .transform(standardize_sale_text)
         .transform(lambda df: enrich_from_products(df, dim))
         .transform(sale_measures)
-        .transform(mask_contacts)
     )
-    return fact.select(*[c for c in FACT_COLUMNS if c in fact.columns])
 
 
 def dedup_stage(feeds: dict[str, DataFrame], keep_extras: bool = True) -> DataFrame:

@@ -12,6 +12,8 @@ part-way) replaces each output as a whole.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -58,28 +60,38 @@ def export_cleaned_fact(fact: DataFrame, out_dir: str) -> DataFrame:
     return read_csv(fact.sparkSession, path, fact.schema)
 
 
-def _export_one(fact: DataFrame, out_dir: str, name: str) -> tuple[str, str, int]:
-    table = ALL_KPIS[name](fact)
-    path = _join(out_dir, name)
-    write_csv(table, path, single_file=True)
-    written = read_csv(fact.sparkSession, path, table.schema).count()
-    return name, csv_header(table), written
+class Export(NamedTuple):
+    """What one output holds, as counted while it was written."""
 
+    output_name: str
+    header: str
+    row_count: int
+    revenue_total: float | None
 
-def export_kpis(fact: DataFrame, out_dir: str, parallel: int = 4) -> list[tuple[str, str, int]]:
-    """Write each KPI as a CSV folder of its name; returns ``(name, header, rows written)`` in KPI order.
+
+def _export(table: DataFrame, out_dir: str, name: str, single_file: bool = True) -> Export:
+    revenue = next(c for c in ("revenue", "total_revenue") if c in table.columns)
+    rows, total = write_csv(table, _join(out_dir, name), single_file, total_of=revenue)
+    return Export(name, csv_header(table), rows, total)
+
+
+def export_kpis(fact: DataFrame, out_dir: str, parallel: int = 4) -> list[Export]:
+    """Write each KPI as a CSV folder of its name; what was written, in KPI order.
 
     The KPI jobs are small next to the cleaning, so they are submitted from a
     few threads at once and share the executors instead of queueing one by one.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        return list(pool.map(lambda n: _export_one(fact, out_dir, n), KPI_ORDER))
+        return list(pool.map(lambda n: _export(ALL_KPIS[n](fact), out_dir, n), KPI_ORDER))
 
 
 def kpi_csv_export(spark: SparkSession, fact: DataFrame, out_dir: str) -> DataFrame:
-    return spark.createDataFrame(export_kpis(fact, out_dir), EXPORT_SCHEMA)
+    return spark.createDataFrame([e[:3] for e in export_kpis(fact, out_dir)], EXPORT_SCHEMA)
+
+
+def export_report(fact: DataFrame, out_dir: str) -> list[Export]:
+    """Write the eleven outputs of a report: the cleaned table, then each KPI."""
+    return [_export(fact, out_dir, CLEANED_NAME, single_file=False), *export_kpis(fact, out_dir)]
 
 
 def materialize(df: DataFrame, name: str) -> tuple[DataFrame, str]:
@@ -109,8 +121,6 @@ def remove_own_folder(spark: SparkSession, path: str | None) -> None:
 
 def run_reporting(spark: SparkSession, feeds: dict[str, DataFrame], dim: DataFrame, out_dir: str) -> DataFrame:
     """Validate, clean once, write the cleaned table, ten KPI tables and the audit; one row per output."""
-    from concurrent.futures import ThreadPoolExecutor
-
     warn_missing_fields(feeds)
     # one pass over the feeds gives the winners with every rule flag; the fact and
     # the audit are both derived from that stored table
@@ -121,8 +131,7 @@ def run_reporting(spark: SparkSession, feeds: dict[str, DataFrame], dim: DataFra
         audit = quality_audit(feeds, dim, flags)
         with ThreadPoolExecutor(max_workers=2) as pool:
             audit_done = pool.submit(write_csv, audit, _join(out_dir, "quality_audit"), True)
-            counts = [(CLEANED_NAME, export_cleaned_fact(fact, out_dir).count())]
-            counts += [(name, rows) for name, _, rows in export_kpis(fact, out_dir)]
+            written = export_report(fact, out_dir)
             audit_done.result()
     finally:
         remove_own_folder(spark, fact_path)
@@ -130,7 +139,7 @@ def run_reporting(spark: SparkSession, feeds: dict[str, DataFrame], dim: DataFra
     stored = read_csv(spark, _join(out_dir, "quality_audit"), audit.schema)
     for message in audit_warnings(stored.collect()):
         log.warning(message)
-    return spark.createDataFrame(counts, RUN_SCHEMA)
+    return spark.createDataFrame([(e.output_name, e.row_count) for e in written], RUN_SCHEMA)
 
 
 def write_cleaned(fact: DataFrame, out_dir: str) -> None:

@@ -86,12 +86,12 @@ def _conform_sql(name: str, have: T.DataType, want: T.DataType) -> str:
     return f"CAST({c} AS {want.simpleString()})"
 
 
-def conform_feed(df: DataFrame, keep_extras: bool = True) -> DataFrame:
+def conform_feed(df: DataFrame, keep_extras: bool = True, also: tuple[str, ...] = ()) -> DataFrame:
     """Normalize headers and cast the sixteen sales fields to their raw types.
 
     Missing fields become typed NULL columns. ``exported_at`` and
     ``store_code`` are kept (NULL when absent) unless ``keep_extras`` is false;
-    other extra columns are dropped. The casts are one SQL projection, built in
+    other extra columns are dropped unless named in ``also``. The casts are one SQL projection, built in
     a single call.
     """
     df = normalize_columns(df)
@@ -105,7 +105,7 @@ def conform_feed(df: DataFrame, keep_extras: bool = True) -> DataFrame:
             exprs.append(f"{_conform_sql(name, types[name], want)} AS `{name}`")
         else:
             exprs.append(f"CAST(NULL AS {want.simpleString()}) AS `{name}`")
-    return df.selectExpr(*exprs)
+    return df.selectExpr(*exprs, *[f"`{c}`" for c in also])
 
 
 def missing_fields(df: DataFrame) -> list[str]:
