@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saleslake.functions.numbers import MONEY_TYPE
+from saleslake.session import checkpoint_dir
 
 
 def non_null(df: DataFrame, *cols: str) -> DataFrame:
@@ -41,6 +42,12 @@ def month_index(year="year", month="month") -> Column:
     return y * 12 + m - 1
 
 
+def stored_once(df: DataFrame) -> DataFrame:
+    """A small grouped table, checkpointed so that what is derived from it never cleans the feeds again."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Append the values of a one-row aggregate (grand totals, a reference date) to every row.
 

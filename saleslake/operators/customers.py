@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saleslake.functions.numbers import MONEY_TYPE, money_sum
-from saleslake.operators.common import as_double, attach_scalars, exact_sum, month_index, non_null, safe_ratio
+from saleslake.operators.common import as_double, attach_scalars, exact_sum, month_index, non_null, safe_ratio, stored_once
 from saleslake.operators.ranking import count_greater_than, count_less_than
 
 
@@ -26,13 +26,16 @@ def customer_revenue_profile(fact: DataFrame) -> DataFrame:
 
 def customer_rfm(fact: DataFrame) -> DataFrame:
     """Recency (days to the day after the last sale of the fact), frequency and monetary per customer."""
-    per = non_null(fact, "customer_id").groupBy("customer_id").agg(
-        F.max(F.to_date("transaction_date")).alias("_last"),
-        F.count(F.lit(1)).alias("frequency"),
-        money_sum("revenue").alias("monetary"),
+    per = stored_once(
+        fact.groupBy("customer_id").agg(
+            F.max(F.to_date("transaction_date")).alias("_last"),
+            F.count(F.lit(1)).alias("frequency"),
+            money_sum("revenue").alias("monetary"),
+        )
     )
-    as_of = fact.agg(F.date_add(F.max(F.to_date("transaction_date")), 1).alias("_as_of"))
-    return attach_scalars(per, as_of).select(
+    # sales without a customer count for the reference day only
+    as_of = per.agg(F.date_add(F.max("_last"), 1).alias("_as_of"))
+    return attach_scalars(non_null(per, "customer_id"), as_of).select(
         "customer_id",
         F.datediff("_as_of", "_last").cast("int").alias("recency_days"),
         "frequency",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saleslake.functions.numbers import money_sum
-from saleslake.operators.common import as_double, attach_scalars, exact_sum, non_null
+from saleslake.operators.common import as_double, attach_scalars, exact_sum, non_null, stored_once
 
 
 def product_rank_in_category(fact: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def product_copurchase_pairs(fact: DataFrame, min_support: int = 2, max_basket:
     self-join, so every join key holds at most ``max_basket`` products and the
     pair expansion per basket is bounded.
     """
-    items = (
+    items = stored_once(
         non_null(fact, "customer_id", "product_id")
         .select("customer_id", F.to_date("transaction_date").alias("_day"), "product_id")
         .distinct()

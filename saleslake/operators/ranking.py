@@ -2,10 +2,9 @@
 
 A window with no partition key sorts everything in one task. Here the
 distinct values are counted first (so a value shared by many rows is one row),
-cut into ranges at approximate quantiles, and ranked inside each range; the
-range totals (one row per range) give each range its offset. The quantile
-boundaries are fixed literals once computed, so a recomputed task assigns the
-same ranges.
+dealt into ranges and ranked inside each; the range totals (one row per range)
+give each range its offset. Spark chooses the number of ranges by the size of
+the data. The ranges are stored, so a recomputed task finds the same ones.
 """
 
 from __future__ import annotations
@@ -13,32 +12,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from saleslake.operators.common import stored_once
 
-def _range_id(col: str, bounds: list[float]):
-    rid = F.lit(0)
-    for b in bounds:
-        rid = rid + F.when(F.col(col) > F.lit(b), 1).otherwise(0)
-    return rid
 
-
-def count_less_than(df: DataFrame, col: str, out: str, ranges: int = 64) -> DataFrame:
+def count_less_than(df: DataFrame, col: str, out: str) -> DataFrame:
     """Add ``out``: how many rows of ``df`` have a strictly smaller non-NULL ``col``."""
     values = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count("*").alias("_n"))
-    bounds = sorted(set(values.approxQuantile(col, [i / ranges for i in range(1, ranges)], 0.001)))
-    ranged = values.withColumn("_rid", _range_id(col, bounds))
+    ranged = stored_once(values.repartitionByRange(col).withColumn("_rid", F.spark_partition_id()))
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
     totals = ranged.groupBy("_rid").agg(F.sum("_n").alias("_rn"))
-    # one row per range: a bounded table, so a single ordered window is fine
-    offsets = totals.select("_rid", F.coalesce(F.sum("_rn").over(
-        Window.orderBy("_rid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
-    local = ranged.withColumn(
-        "_below",
-        F.coalesce(F.sum("_n").over(Window.partitionBy("_rid").orderBy(col).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    )
-    ranks = local.join(F.broadcast(offsets), "_rid").select(col, (F.col("_off") + F.col("_below")).alias(out))
+    # one row per range, so a single ordered window is fine
+    offsets = totals.select("_rid", F.coalesce(F.sum("_rn").over(before.orderBy("_rid")), F.lit(0)).alias("_off"))
+    below = F.coalesce(F.sum("_n").over(before.partitionBy("_rid").orderBy(col)), F.lit(0))
+    ranks = ranged.withColumn("_below", below).join(offsets, "_rid").select(col, (F.col("_off") + F.col("_below")).alias(out))
     return df.join(ranks, col, "left")
 
 
-def count_greater_than(df: DataFrame, col: str, out: str, ranges: int = 64) -> DataFrame:
+def count_greater_than(df: DataFrame, col: str, out: str) -> DataFrame:
     """Add ``out``: how many rows of ``df`` have a strictly greater non-NULL ``col``."""
     neg = df.withColumn("_neg", -F.col(col))
-    return count_less_than(neg, "_neg", out, ranges).drop("_neg")
+    return count_less_than(neg, "_neg", out).drop("_neg")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saleslake.operators.common import attach_scalars, exact_sum, non_null
+from saleslake.operators.common import attach_scalars, exact_sum, non_null, stored_once
 
 
 def approx_unique_customers_monthly(fact: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
@@ -45,8 +45,8 @@ def heavy_hitter_products(fact: DataFrame, share: float = 0.01) -> DataFrame:
     applied against the grand total.
     """
     rows = non_null(fact, "product_id")
-    per = rows.groupBy("product_id").agg(exact_sum("quantity").alias("_u"))
-    total = rows.agg(exact_sum("quantity").alias("_all_units"))
+    per = stored_once(rows.groupBy("product_id").agg(exact_sum("quantity").alias("_u")))
+    total = per.agg(F.sum("_u").alias("_all_units"))
     return (
         attach_scalars(per, total)
         .where(F.col("_u") >= F.col("_all_units") * F.lit(share))
