@@ -150,16 +150,17 @@ def kpi_quarterly(spark, data_dir):
 
 # -- dashboard ----------------------------------------------------------------
 
-def slice_fact(spark, data_dir):
-    return dashboard.slice_fact(cleaned_fact(spark, data_dir))
+def slice_fact(spark, data_dir, **slicers):
+    """The cleaned fact under the slicers ``start``, ``end``, ``cities``, ``categories`` and ``payment_methods``."""
+    return dashboard.slice_fact(cleaned_fact(spark, data_dir), **slicers)
 
 
-def sliced_kpi_summary(spark, data_dir):
-    return dashboard.sliced_kpi_summary(cleaned_fact(spark, data_dir))
+def sliced_kpi_summary(spark, data_dir, **slicers):
+    return dashboard.sliced_kpi_summary(cleaned_fact(spark, data_dir), **slicers)
 
 
-def sliced_revenue_by_category(spark, data_dir):
-    return dashboard.sliced_revenue_by_category(cleaned_fact(spark, data_dir))
+def sliced_revenue_by_category(spark, data_dir, **slicers):
+    return dashboard.sliced_revenue_by_category(cleaned_fact(spark, data_dir), **slicers)
 
 
 def top_products(spark, data_dir):
@@ -174,9 +175,12 @@ def revenue_by_city_channel(spark, data_dir):
     return dashboard.revenue_by_city_channel(cleaned_fact(spark, data_dir))
 
 
-def drill_through(spark, data_dir):
-    """Records behind the three highest-revenue city and category pairs."""
+def drill_through(spark, data_dir, keys=None, values=None):
+    """Records whose ``keys`` columns equal one of the tuples ``values``; by default the three
+    city and category pairs with the highest revenue."""
     fact = cleaned_fact(spark, data_dir)
+    if keys:
+        return dashboard.drill_through_values(fact, keys, values)
     selection = dashboard.top_city_category_selection(fact, 3)
     return dashboard.drill_through(fact, selection, ["city", "category"])
 
@@ -338,6 +342,13 @@ def revenue_by_month_close(spark, data_dir):
     return _closes(*_inputs(spark, data_dir))
 
 
+def date_order_correction(spark, data_dir):
+    """Monthly revenue as reported and with each feed's dates read in the order that feed writes them."""
+    from saleslake.plans.date_order import date_order_correction as _correction
+
+    return _correction(*_inputs(spark, data_dir))
+
+
 # -- sketches and samples -----------------------------------------------------
 
 def approx_unique_customers_monthly(spark, data_dir):

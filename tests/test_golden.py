@@ -95,3 +95,17 @@ def test_empty_input(spark):
     assert fact.count() == 0
     assert tuple(kpi.kpi_summary(fact).first()) == (0.0, 0, 0, None, None)
     assert kpi.kpi_revenue_by_category(fact).count() == 0
+
+
+def test_jobs_take_slicers_and_a_drill_through_selection(spark, data_root):
+    import os
+
+    from saleslake import jobs
+
+    folder = os.path.join(data_root, "sf0.001")
+    wanted = {"start": "2024-02-01", "end": "2024-08-01", "categories": ["Clothing"]}
+    rows = jobs.slice_fact(spark, folder, **wanted).collect()
+    assert rows and all(r.category == "Clothing" and 2 <= r.month <= 7 and r.year == 2024 for r in rows)
+    assert [r.category for r in jobs.sliced_revenue_by_category(spark, folder, **wanted).collect()] == ["Clothing"]
+    behind = jobs.drill_through(spark, folder, ["category", "year", "month"], [("Clothing", 2024, m) for m in range(2, 8)])
+    assert behind.count() == len(rows) == jobs.sliced_kpi_summary(spark, folder, **wanted).first().total_transactions
