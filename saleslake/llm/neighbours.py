@@ -2,7 +2,9 @@
 
 Vectors are scaled to length one, rotated by a random orthogonal matrix and
 put into lists around centroids fitted on a sample. A query probes the lists
-nearest to it. Within a list the rotated vectors lie in blocks of dimensions:
+nearest to it; how many follows from the data: for a sample of the queries all
+vectors are compared, which shows how many lists hold the wanted share of the
+true neighbours. Within a list the rotated vectors lie in blocks of dimensions:
 after each block a test on the partial distance drops the candidates that are
 almost surely farther than the best ones known, so most candidates cost a
 fraction of their dimensions. What is left is scored exactly on the original
@@ -32,6 +34,8 @@ LIST_SIZE, MOST_LISTS = 512, 2048
 #: Candidates and queries that meet in one task at once.
 BLOCK_ROWS = 4096
 DIMENSION_BLOCK = 16
+#: Queries compared with all vectors to find the number of lists to probe.
+TRIAL_QUERIES = 200
 #: Standard errors by which an estimated distance must exceed the best known one before a candidate is dropped.
 CERTAINTY = 2.1
 
@@ -100,6 +104,41 @@ def scan(query: np.ndarray, blocks: list[np.ndarray], k: int) -> np.ndarray:
     return alive
 
 
+def _closest(trial: np.ndarray, ids: np.ndarray, k: int):
+    """The ``k`` closest vectors of each task to each trial query, never the query's own, with their lists."""
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        score, found = np.zeros((len(trial), 0), np.float32), np.zeros((len(trial), 0), np.int32)
+        for pdf in batches:
+            if len(pdf):
+                near = trial @ np.stack(pdf["r"].to_numpy()).T
+                near[ids[:, None] == pdf["id"].to_numpy()] = -np.inf
+                score = np.hstack([score, near])
+                found = np.hstack([found, np.broadcast_to(pdf["list"].to_numpy(np.int32), near.shape)])
+                top = np.argsort(-score, axis=1, kind="stable")[:, :k]
+                score, found = np.take_along_axis(score, top, 1), np.take_along_axis(found, top, 1)
+        row, at = np.nonzero(np.isfinite(score))
+        yield pd.DataFrame({"trial": row.astype(np.int32), "score": score[row, at], "list": found[row, at]})
+
+    return compare
+
+
+def needed_probes(index: ListIndex, indexed: DataFrame, queries: DataFrame, k: int, recall: float) -> int:
+    """Least number of lists that hold the share ``recall`` of the true ``k`` nearest, over a sample of the queries."""
+    lists = len(index.centroids)
+    sample = queries.orderBy(F.xxhash64("id"), "id").limit(TRIAL_QUERIES).toPandas()
+    if lists == 1 or not len(sample):
+        return lists
+    trial = index.rotated(np.stack(sample["v"].to_numpy()))
+    closest = indexed.select("id", "r", "list").mapInPandas(_closest(trial, sample["id"].to_numpy(), k), "trial int, score float, list int")
+    rank = F.row_number().over(Window.partitionBy("trial").orderBy(F.desc("score")))
+    true = closest.withColumn("n", rank).where(F.col("n") <= k).select("trial", "list").toPandas()
+    if not len(true):
+        return lists
+    place = np.argsort(index.nearest_lists(trial, lists), axis=1)[true["trial"], true["list"]]
+    return int(np.sort(place)[int(np.ceil(recall * len(place))) - 1]) + 1
+
+
 def _best(query: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int):
     """Exact cosines in double precision; ties go to the smaller id."""
     dot = (vectors * query).sum(axis=1)
@@ -123,14 +162,15 @@ def _search_block(k: int):
     return search
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, probes: int = 48) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, recall: float = 0.95) -> DataFrame:
     """The ``k`` nearest rows of ``vectors`` to each row of ``queries`` by cosine, never the query's own.
 
     Both have an integer ``id`` and ``v``, an array of numbers. Returns
     query_id, rank (from 1), vec_id and score (the cosine in double
     precision), ties in order of vec_id; fewer rows where there are fewer
     candidates. Null, zero and partly null or non-finite vectors, and rows
-    without an id, take no part. All vectors must have one length.
+    without an id, take no part. All vectors must have one length. The lists
+    that a query probes hold about the share ``recall`` of the true neighbours.
     """
     result = "query_id long, rank int, vec_id long, score double"
     good = lambda df: df.where(F.col("id").isNotNull() & usable("v")).select(F.col("id").cast("long").alias("id"), F.col("v").cast("array<double>").alias("v"))
@@ -155,7 +195,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, probes: int = 48
     kept = vectors.withColumn("n", smallest).where(F.col("n") <= k_own).drop("n")
     indexed = stored(kept.mapInPandas(placed(1), columns).withColumn("list", F.element_at("lists", 1)).drop("lists"))
     shared = queries.groupBy("v").agg(F.min("id").alias("id"))
-    asked = stored(shared.select("id", "v").mapInPandas(placed(probes), columns).withColumn("list", F.explode("lists")).drop("lists"))
+    probes = needed_probes(index, indexed, shared, k, recall)
+    asked = stored(shared.select("id", "v").mapInPandas(placed(probes), columns)).withColumn("list", F.explode("lists")).drop("lists")
 
     # a long list is dealt over several tasks, and so are the queries of a list that many probe
     parts = lambda df, name: df.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias(name))
