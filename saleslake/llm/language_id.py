@@ -5,6 +5,11 @@ its lower-case letters, scaled to length one. Each language has several
 centroids, found by clustering vectors of its labelled texts, since one
 language holds several kinds of text. A text gets the language of the centroid
 with the largest cosine, and is rejected when even that one is far away.
+
+How far is far depends on the text's length, since a short text has few of its
+language's n-grams. The least cosine is therefore set for each length apart,
+from pieces of the labelled texts: between what a language's own pieces reach
+and what pieces of the other languages reach.
 """
 
 from __future__ import annotations
@@ -22,6 +27,12 @@ DIMENSIONS = 4096
 #: Texts are counted in pieces of so many characters, whole texts of any length included.
 PIECE_CHARS = 1 << 18
 UNDETERMINED = "und"
+#: Lengths in n-grams are told apart by their power of two.
+LENGTHS = 32
+#: Of each sampled text, so many pieces of each of these sizes in characters show the cosines of short texts.
+PIECES, PIECE_SIZES, PASSAGE = 4, [8 << i for i in range(9)], 32
+#: Pieces of one language and length from which a least cosine is read; with fewer, that of the next shorter length holds.
+LEAST_PIECES = 100
 
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
@@ -40,6 +51,10 @@ def ngram_counts(text: str | None) -> np.ndarray | None:
     return counts if counts.any() else None
 
 
+def length_class(counts: np.ndarray) -> int:
+    return min(LENGTHS, int(counts.sum()).bit_length()) - 1
+
+
 @dataclass
 class LanguageModel:
     """What identification needs: a few hundred kilobytes however large the corpus is."""
@@ -48,7 +63,7 @@ class LanguageModel:
     languages: list[str]
     centroids: np.ndarray
     owner: np.ndarray
-    least: np.ndarray
+    least: np.ndarray  # by language and length
 
     def vector(self, counts: np.ndarray) -> np.ndarray:
         return _unit(np.log1p(counts) * self.idf)
@@ -61,7 +76,7 @@ class LanguageModel:
         near = self.centroids @ self.vector(counts)
         best = int(near.argmax())
         cosine = float(min(1.0, max(0.0, near[best])))
-        return self.languages[self.owner[best]], cosine, cosine < self.least[self.owner[best]]
+        return self.languages[self.owner[best]], cosine, cosine < self.least[self.owner[best], length_class(counts)]
 
 
 def _unit(v: np.ndarray) -> np.ndarray:
@@ -90,13 +105,56 @@ def _document_frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
     yield pd.DataFrame({"gram": np.arange(-1, DIMENSIONS), "n": np.concatenate([[docs], total])})
 
 
+def _pieces(text: str) -> Iterator[str]:
+    """The text and shorter ones made from it; the longer of these are gathered from all over it, since one passage may be a quotation."""
+    yield text
+    rng = np.random.default_rng(len(text))
+    for size in PIECE_SIZES:
+        if size < len(text):
+            part = min(size, PASSAGE)
+            for _ in range(PIECES):
+                yield " ".join(text[at:at + part] for at in rng.integers(0, len(text) - part + 1, size // part))
+
+
+def _piece_cosines(model: LanguageModel):
+    """Cosines of texts and their pieces to the nearest centroid of their own language and of any other."""
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            rows = []
+            for text, lang in zip(pdf["text"], pdf["lang"]):
+                for piece in _pieces(text):
+                    if (counts := ngram_counts(piece)) is not None and lang in model.languages:
+                        near, own = model.centroids @ model.vector(counts), model.owner == model.languages.index(lang)
+                        rows.append((lang, length_class(counts), near[own].max(), near[~own].max(initial=0)))
+            yield pd.DataFrame(rows, columns=["lang", "length", "own", "other"])
+
+    return measure
+
+
+def _least_cosines(cosines: pd.DataFrame, languages: list[str], rejected_share: float) -> np.ndarray:
+    """For each language and length, halfway from the least of its own pieces down to what nine tenths of foreign pieces stay under."""
+    least = np.zeros((len(languages), LENGTHS))
+    foreign = cosines.groupby("length")["other"].quantile(0.9)
+    own = {key: x["own"] for key, x in cosines.groupby(["lang", "length"])}
+    for i, lang in enumerate(languages):
+        for length in range(LENGTHS):
+            reached = own.get((lang, length), ())
+            if len(reached) >= LEAST_PIECES:
+                low = np.quantile(reached, rejected_share)
+                least[i, length] = (low + min(low, foreign[length])) / 2
+            elif length:
+                least[i, length] = least[i, length - 1]
+    return least
+
+
 def fit_languages(labelled: DataFrame, centroids: int = 6, texts_per_language: int = 1500, rejected_share: float = 0.001) -> LanguageModel:
     """Learn from rows of ``text`` and ``lang``; rows without either are left out.
 
     The n-gram weights count every labelled text. The centroids are clustered
     from a random sample of about ``texts_per_language`` texts of each
-    language. A language's least cosine is a quarter of what all
-    but ``rejected_share`` of its sampled texts reach, so short texts stay too.
+    language. A language's least cosine at any length is at most what all but
+    ``rejected_share`` of its sampled pieces of that length reach.
     """
     spark = labelled.sparkSession
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
@@ -116,19 +174,21 @@ def fit_languages(labelled: DataFrame, centroids: int = 6, texts_per_language: i
     def centres(pdf):
         v = np.stack(pdf["v"].to_numpy())
         c = _cluster(v, centroids)
-        least = np.quantile((v @ c.T).max(axis=1), rejected_share) / 4
-        return pd.DataFrame({"lang": pdf["lang"].iloc[0], "least": float(least), "v": list(c.astype(np.float32))})
+        return pd.DataFrame({"lang": pdf["lang"].iloc[0], "v": list(c.astype(np.float32))})
 
     fitted = (
         sample.mapInPandas(vectors, "lang string, v array<float>")
-        .groupBy("lang").applyInPandas(centres, "lang string, least double, v array<float>").toPandas()
+        .groupBy("lang").applyInPandas(centres, "lang string, v array<float>").toPandas()
     )
     languages = sorted(set(fitted["lang"]))
-    least = fitted.groupby("lang")["least"].first()
-    return LanguageModel(
+    model = LanguageModel(
         idf, languages, np.stack(fitted["v"].to_numpy()) if languages else np.zeros((0, DIMENSIONS)),
-        np.array([languages.index(x) for x in fitted["lang"]], int), np.array([least[x] for x in languages]),
+        np.array([languages.index(x) for x in fitted["lang"]], int), np.zeros((len(languages), LENGTHS)),
     )
+    if languages:
+        cosines = sample.mapInPandas(_piece_cosines(model), "lang string, length int, own double, other double").toPandas()
+        model.least = _least_cosines(cosines, languages, rejected_share)
+    return model
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
