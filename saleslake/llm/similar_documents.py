@@ -1,12 +1,11 @@
-"""Documents whose word n-grams overlap: a Jaccard join through a MinHash LSH forest.
+"""Documents whose word n-grams overlap: a Jaccard join through banded min-hashes.
 
-A document is the set of its five-word shingles. Each tree of the forest sorts
-documents by a signature of min-hashes; those that share a prefix of it are
-candidates. The prefix starts at the full signature and is shortened until
-pairs at the wanted similarity are found with the target recall. Candidates
+A document is the set of its five-word shingles. Documents that share
+all min-hashes of a band are candidates. The bands are as long as they can be
+while pairs at the wanted similarity are found with the target recall. Candidates
 that hang together are then compared exactly, on their shingles.
 
-Documents with the same shingles are one text to the forest. Groups of
+Documents with the same shingles count as one text here. Groups of
 candidates are compared in blocks of bounded size, and a task returns the
 number of links of each document and how they connect, never the pairs.
 """
