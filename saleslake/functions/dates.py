@@ -21,6 +21,8 @@ from saleslake.functions.text import WHITESPACE
 SERIAL_EPOCH = "1899-12-30"
 # Optional minus, 1 to 6 digits, optional fraction: a serial day number.
 SERIAL_PATTERN = r"^-?[0-9]{1,6}(\.[0-9]+)?$"
+# What one of the systems writes for a missing date; no serial day.
+JUNK_SERIAL = "0"
 
 
 class Layout(NamedTuple):
@@ -90,7 +92,7 @@ def stripped_date_sql(s: str, layouts=DEFAULT_LAYOUTS) -> str:
     first = _reading_sql(s, [(x.pattern, x.date) for x in layouts])
     second = _reading_sql(s, [(x.pattern, x.day_first) for x in layouts if x.day_first])
     return (
-        f"CASE WHEN {s} RLIKE {_quoted(SERIAL_PATTERN)} "
+        f"CASE WHEN {s} = '{JUNK_SERIAL}' THEN NULL WHEN {s} RLIKE {_quoted(SERIAL_PATTERN)} "
         f"THEN CAST(date_add(DATE'{SERIAL_EPOCH}', {days}) AS TIMESTAMP_NTZ) "
         f"WHEN {s} RLIKE '[A-Za-z]{{3}}' THEN {_named_month_sql(s)} "
         f"ELSE coalesce({first}, {second}) END"
@@ -111,7 +113,7 @@ def parse_sale_date(name: str, dtype: T.DataType = T.StringType(), layouts=DEFAU
 
     Temporal columns pass through, numeric ones are serial days, and text is a
     serial when it is a number of at most six digits (its integer part counts,
-    toward zero), else read by its layout.
+    toward zero), else read by its layout. The text ``0`` stands for a missing date.
     Surrounding white space is ignored.
     """
     c = F.col(name)

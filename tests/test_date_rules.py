@@ -26,6 +26,8 @@ def py_read(text):
     if text is None:
         return None
     s = text.strip()
+    if s == "0":
+        return None
     if re.fullmatch(r"-?\d{1,6}(\.\d+)?", s, flags=re.ASCII):
         return datetime(1899, 12, 30) + timedelta(days=int(s.split(".")[0]))
     tries = []

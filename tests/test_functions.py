@@ -78,7 +78,9 @@ DATE_CASES = {
     "20230101": datetime(2023, 1, 1),
     "45366": datetime(2024, 3, 15),
     "45366.75": datetime(2024, 3, 15),
-    "0": datetime(1899, 12, 30),
+    "0": None,
+    " 0 ": None,
+    "0.5": datetime(1899, 12, 30),
     "-1": datetime(1899, 12, 29),
     "2024-02-30": None,
     "31/02/2024": None,
