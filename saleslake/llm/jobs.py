@@ -1,4 +1,5 @@
-"""Ready-to-run jobs over the corpus tables of a data folder: ``documents``, ``labels`` and ``embeddings``.
+"""Ready-to-run jobs over the corpus tables of a data folder: ``documents``, ``labels``,
+``embeddings`` and ``benchmark``.
 
 Each takes ``(spark, data_dir)``, applies one operator to its whole table and
 returns one row per document, piece or neighbour.
@@ -12,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslake.llm import (
-    exact_dedup, language_id, language_model, neighbours, packing, personal_data, pieces, sharding, similar_documents, toxicity,
+    exact_dedup, language_id, language_model, neighbours, packing, personal_data, pieces, ranked_search, sharding,
+    similar_documents, toxicity,
 )
 
 
@@ -106,3 +108,8 @@ def document_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text").withColumn("learns", ~held_out(10))
     return language_model.score_texts(docs).withColumn("held_out", held_out(10)).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), 10)
