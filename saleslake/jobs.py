@@ -70,7 +70,7 @@ def clean_transactions(spark, data_dir):
     _fact.warn_missing_fields(feeds)
     out = _output_dir(spark, "clean_transactions")
     # one pass over the feeds: the winners with every rule flag, stored for as long as this run needs them
-    flags, flags_path = materialize(_fact.audit_frame(_fact.winners_with_lineage(feeds), dim), "rule_flags")
+    flags, flags_path = materialize(_fact.audit_frame(_fact.winners_with_source(feeds), dim), "rule_flags")
     try:
         stored = _write_and_read(_fact.fact_from_flags(flags), f"{out}/retail_cleaned")
         _store_audit(_fact.quality_audit(feeds, dim, flags), out)

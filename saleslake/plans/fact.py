@@ -94,36 +94,39 @@ def dedup_stage(feeds: dict[str, DataFrame], keep_extras: bool = True) -> DataFr
     return dedup_sales(union_sources(feeds, keep_extras=keep_extras))
 
 
-def winners_with_lineage(feeds: dict[str, DataFrame], keep_extras: bool = True) -> DataFrame:
-    """One row per duplicate key after the exact and key rules, with per-source counts.
+def winners_with_source(feeds: dict[str, DataFrame], keep_extras: bool = True) -> DataFrame:
+    """One row per duplicate key, as the duplicate rules leave it, with ``_source``, the feed it is charged to.
 
-    Columns: the raw columns of the winning record, ``_source`` (the feed it is
-    charged to), ``_raw_<i>`` (raw rows of feed i under the key) and
-    ``_distinct_<i>`` (rows of feed i surviving the exact rule). An exact copy
-    found in several feeds is charged to the first of them in the order the feeds are given.
+    An exact copy found in several feeds is charged to the first of them in
+    the order the feeds are given. Rows are combined before the exchange, so
+    a very frequent key reaches it as one row per task.
     """
-    names = list(feeds)
     combined = union_sources(feeds, source_col=SOURCE, keep_extras=keep_extras)
-    data_cols = [c for c in combined.columns if c != SOURCE]
-    index = F.lit(None).cast("int")
-    for i, n in reversed(list(enumerate(names))):
-        index = F.when(F.col(SOURCE) == F.lit(n), F.lit(i)).otherwise(index)
-    # numeric buffers only, so the all-column aggregate can run as a hash aggregate
-    exact = combined.groupBy(*data_cols).agg(
-        F.min(index).alias("_src_idx"),
-        *[F.count_if(F.col(SOURCE) == F.lit(n)).alias(f"_raw_{i}") for i, n in enumerate(names)],
-    )
-    name_of = F.create_map(*[x for i, n in enumerate(names) for x in (F.lit(i), F.lit(n))])
-    exact = exact.withColumn(SOURCE, name_of[F.col("_src_idx")]).drop("_src_idx")
     keys = list(DEDUP_KEY)
-    rest = tiebreak_columns(combined.select(*data_cols), keys + [STATUS])
-    keyed = exact.groupBy(*keys).agg(
-        F.max(F.struct(F.col(STATUS), *[F.col(c) for c in rest], F.col(SOURCE))).alias("_w"),
-        *[F.sum(f"_raw_{i}").alias(f"_raw_{i}") for i in range(len(names))],
-        *[F.count_if(F.col(SOURCE) == F.lit(n)).alias(f"_distinct_{i}") for i, n in enumerate(names)],
-    )
-    counts = [f"_raw_{i}" for i in range(len(names))] + [f"_distinct_{i}" for i in range(len(names))]
-    return keyed.select(*keys, "_w.*", *counts).select(*data_cols, SOURCE, *counts)
+    rest = tiebreak_columns(combined, keys + [STATUS, SOURCE])
+    names = F.array(*[F.lit(n) for n in feeds])
+    first_feed = -F.array_position(names, F.col(SOURCE))
+    keyed = combined.groupBy(*keys).agg(F.max(F.struct(STATUS, *rest, first_feed.alias("_feed"))).alias("_winner"))
+    return keyed.select(*keys, "_winner.*").withColumn(SOURCE, F.get(names, (-F.col("_feed") - 1).cast("int"))).select(*combined.columns)
+
+
+def count_copies(feeds: dict[str, DataFrame], keep_extras: bool = True) -> DataFrame:
+    """One row with the rows of each feed (``_raw_<i>``) and how many the exact-copy rule leaves (``_distinct_<i>``).
+
+    Rows are equal when their 128-bit digests and their missing fields are, so
+    only digests are exchanged. Copies in several feeds count for the first.
+    """
+    combined = union_sources(feeds, source_col=SOURCE, keep_extras=keep_extras)
+    data = [c for c in combined.columns if c != SOURCE]
+    missing = F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in data])
+    feed = F.array_position(F.array(*[F.lit(n) for n in feeds]), F.col(SOURCE)).cast("int")
+    digests = combined.select(
+        feed.alias("_feed"), F.xxhash64(missing, *data).alias("_digest1"), F.xxhash64(*data, missing).alias("_digest2"))
+    numbers = range(len(feeds))
+    rows = digests.groupBy("_digest1", "_digest2").agg(
+        F.min("_feed").alias("_first"), *[F.count_if(F.col("_feed") == i + 1).alias(f"_raw_{i}") for i in numbers])
+    return rows.agg(*[F.sum(f"_raw_{i}").alias(f"_raw_{i}") for i in numbers],
+                    *[F.count_if(F.col("_first") == i + 1).alias(f"_distinct_{i}") for i in numbers])
 
 
 def audit_frame(winners: DataFrame, dim: DataFrame) -> DataFrame:
@@ -157,30 +160,23 @@ def audit_by_source_wide(feeds: dict[str, DataFrame], dim: DataFrame, flags: Dat
     """One row with a column ``<metric>__<i>`` per source index and metric."""
     names = list(feeds)
     if flags is None:
-        flags = audit_frame(winners_with_lineage(feeds), dim)
-    aggs = []
+        flags = audit_frame(winners_with_source(feeds), dim)
+    rule_flags = ("_failed", "_bad_date", "_unknown_kept", "_imputed", "_no_price", "_bad_quantity", "_final")
+    charged = []
     for i, n in enumerate(names):
         mine = F.col(SOURCE) == F.lit(n)
-        raw = F.coalesce(F.sum(f"_raw_{i}"), F.lit(0)).cast("bigint")
-        distinct = F.coalesce(F.sum(f"_distinct_{i}"), F.lit(0)).cast("bigint")
-        won = F.count_if(mine)
-
-        def charged(flag: str):
-            return F.count_if(mine & F.col(flag))
-
-        aggs += [
-            raw.alias(f"input_rows__{i}"),
-            (raw - distinct).alias(f"exact_duplicates_removed__{i}"),
-            (distinct - won).alias(f"key_duplicates_removed__{i}"),
-            charged("_failed").alias(f"failed_payments_removed__{i}"),
-            charged("_bad_date").alias(f"invalid_dates_removed__{i}"),
-            charged("_unknown_kept").alias(f"unknown_categories__{i}"),
-            charged("_imputed").alias(f"prices_imputed__{i}"),
-            charged("_no_price").alias(f"prices_irrecoverable_removed__{i}"),
-            charged("_bad_quantity").alias(f"invalid_quantities_removed__{i}"),
-            charged("_final").alias(f"final_rows__{i}"),
-        ]
-    return flags.agg(*aggs)
+        charged.append(F.count_if(mine).alias(f"_won_{i}"))
+        charged += [F.count_if(mine & F.col(flag)).alias(f"{m}__{i}") for m, flag in zip(SOURCE_METRICS[3:], rule_flags)]
+    # the two one-row results side by side
+    both = flags.agg(*charged).unionByName(count_copies(feeds), allowMissingColumns=True)
+    sums = both.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in both.columns])
+    for i in range(len(names)):
+        sums = sums.withColumns({
+            f"input_rows__{i}": F.col(f"_raw_{i}"),
+            f"exact_duplicates_removed__{i}": F.col(f"_raw_{i}") - F.col(f"_distinct_{i}"),
+            f"key_duplicates_removed__{i}": F.col(f"_distinct_{i}") - F.col(f"_won_{i}"),
+        })
+    return sums
 
 
 def quality_audit_by_source(feeds: dict[str, DataFrame], dim: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from saleslake.operators.kpi import ALL_KPIS
-from saleslake.plans.fact import audit_frame, audit_warnings, fact_from_flags, quality_audit, winners_with_lineage
+from saleslake.plans.fact import audit_frame, audit_warnings, fact_from_flags, quality_audit, winners_with_source
 from saleslake.sources.csv_io import csv_header, read_csv, write_csv
 from saleslake.sources.feeds import warn_missing_fields
 
@@ -126,7 +126,7 @@ def run_reporting(spark: SparkSession, feeds: dict[str, DataFrame], dim: DataFra
     # the audit are both derived from that stored table
     flags_path = fact_path = None
     try:
-        flags, flags_path = materialize(audit_frame(winners_with_lineage(feeds), dim), "reporting_flags")
+        flags, flags_path = materialize(audit_frame(winners_with_source(feeds), dim), "reporting_flags")
         fact, fact_path = materialize(fact_from_flags(flags), "reporting_fact")
         audit = quality_audit(feeds, dim, flags)
         with ThreadPoolExecutor(max_workers=2) as pool:

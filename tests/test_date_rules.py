@@ -106,10 +106,10 @@ def test_reader_matches_rules(spark, values):
 def test_fact_from_flags_equals_the_fact(spark, data_root):
     import os
 
-    from saleslake.plans.fact import audit_frame, clean_transactions, fact_from_flags, load_inputs, winners_with_lineage
+    from saleslake.plans.fact import audit_frame, clean_transactions, fact_from_flags, load_inputs, winners_with_source
 
     feeds, dim = load_inputs(spark, os.path.join(data_root, "odd"))
-    a = fact_from_flags(audit_frame(winners_with_lineage(feeds), dim))
+    a = fact_from_flags(audit_frame(winners_with_source(feeds), dim))
     b = clean_transactions(feeds, dim)
     assert a.columns == b.columns
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
