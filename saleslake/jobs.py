@@ -18,6 +18,7 @@ from saleslake.operators.cleaning import mask_contacts as _mask, parse_sale_date
 from saleslake.operators.cleaning import sale_measures as _measures, standardize_sale_text as _standardize
 from saleslake.operators.enrich import enrich_from_products as _enrich
 from saleslake.plans import fact as _fact
+from saleslake.plans.fact_store import stored_fact
 from saleslake.sources.feeds import read_dimension, read_feeds
 
 
@@ -26,9 +27,8 @@ def _inputs(spark: SparkSession, data_dir: str):
 
 
 def cleaned_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned sales fact of a data folder."""
-    feeds, dim = _inputs(spark, data_dir)
-    return _fact.clean_transactions(feeds, dim)
+    """The cleaned sales fact of a data folder, cleaned once for each state of its tables and stored for all jobs."""
+    return stored_fact(*_inputs(spark, data_dir))
 
 
 # -- cleaning stages ---------------------------------------------------------

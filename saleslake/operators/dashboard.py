@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,12 +12,19 @@ from saleslake.operators.common import growth_over_previous, non_null
 from saleslake.operators.kpi import kpi_city_category, kpi_revenue_by_category, kpi_revenue_by_product, kpi_summary
 
 
-def _ts_literal(v):
+def _as_datetime(v) -> datetime:
     if isinstance(v, str):
-        v = datetime.fromisoformat(v)
-    elif isinstance(v, date) and not isinstance(v, datetime):
-        v = datetime(v.year, v.month, v.day)
-    return F.lit(v).cast("timestamp_ntz")
+        return datetime.fromisoformat(v)
+    return v if isinstance(v, datetime) else datetime(v.year, v.month, v.day)
+
+
+def _ts_literal(v):
+    return F.lit(_as_datetime(v)).cast("timestamp_ntz")
+
+
+def _quarter_number(v) -> int:
+    v = _as_datetime(v)
+    return v.year * 4 + (v.month + 2) // 3
 
 
 def slice_fact(
@@ -32,16 +39,21 @@ def slice_fact(
 
     An omitted slicer selects everything; values match exactly and NULL never
     matches a given set. The predicates are plain column filters, so they push
-    down to the scan of a stored fact.
+    down to the scan of a stored fact; those on year and quarter leave out whole folders of it.
     """
     cond = F.lit(True)
+    quarter = F.col("year") * 4 + F.col("quarter") if {"year", "quarter"} <= set(fact.columns) else None
     if start is not None:
         cond = cond & (F.col("transaction_date") >= _ts_literal(start))
+        if quarter is not None:
+            cond = cond & (quarter >= _quarter_number(start))
     if end is not None:
         cond = cond & (F.col("transaction_date") < _ts_literal(end))
+        if quarter is not None:
+            cond = cond & (quarter <= _quarter_number(end))
     for col, values in (("city", cities), ("category", categories), ("payment_method", payment_methods)):
         if values is not None:
-            cond = cond & F.coalesce(F.col(col).isin(list(values)), F.lit(False))
+            cond = cond & F.col(col).isin(list(values))
     return fact.where(cond)
 
 
