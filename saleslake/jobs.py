@@ -442,23 +442,16 @@ def cleaned_fact_csv(spark, data_dir):
 
 def kpi_csv_export(spark, data_dir):
     """Every KPI written as a named CSV folder; one row per folder with its header and row count."""
-    from pyspark import StorageLevel
-
     from saleslake.plans.reporting import kpi_csv_export as _export
 
-    fact = cleaned_fact(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return _export(spark, fact, _output_dir(spark, "kpi_csv_export"))
-    finally:
-        fact.unpersist()
+    return _export(spark, cleaned_fact(spark, data_dir), _output_dir(spark, "kpi_csv_export"))
 
 
 def retail_reporting_run(spark, data_dir):
-    """The whole batch: validate, clean, aggregate and export 11 CSV folders plus the audit."""
-    from saleslake.plans.reporting import run_reporting
+    """The whole batch: validate, clean, aggregate and publish 11 CSV folders plus the audit."""
+    from saleslake.plans.publishing import run_pipeline
 
-    feeds, dim = _inputs(spark, data_dir)
-    return run_reporting(spark, feeds, dim, _output_dir(spark, "retail_reporting_run"))
+    return run_pipeline(*_inputs(spark, data_dir), _output_dir(spark, "retail_reporting_run"))
 
 
 # -- streaming and incremental maintenance ------------------------------------

@@ -1,26 +1,28 @@
-"""The batch reporting run: validate, clean once, aggregate, export.
+"""The batch report: validate, clean once, aggregate, export.
 
 One pass over the feeds yields the duplicate winners with every rule flag,
 stored as a Parquet table in the shared checkpoint folder; the audit counts
-those flags and the cleaned fact is finished from them and stored too, so the
-ten KPIs and the export read it instead of recomputing the cleaning; each KPI is a partial aggregate,
-an exchange and a final aggregate over the persisted fact. Every output is a
-CSV folder written with Spark's overwrite mode, so a rerun (also after a stop
-part-way) replaces each output as a whole.
+those flags and the cleaned fact is finished from them and stored too. The ten
+KPI tables come from one further pass over the fact, which adds it up under
+several sets of keys. Every output is a CSV folder. :mod:`saleslake.plans.publishing`
+writes reports aside and publishes them as a whole.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from saleslake.operators.kpi import ALL_KPIS
 from saleslake.plans.fact import audit_frame, audit_warnings, fact_from_flags, quality_audit, winners_with_source
+from saleslake.plans.report_totals import kpis_from_totals, report_totals
 from saleslake.sources.csv_io import csv_header, read_csv, write_csv
+from saleslake.session import checkpoint_dir
 from saleslake.sources.feeds import warn_missing_fields
 
 log = logging.getLogger(__name__)
@@ -39,7 +41,6 @@ KPI_ORDER = (
     "kpi_top_customers",
 )
 
-RUN_SCHEMA = T.StructType([T.StructField("output_name", T.StringType()), T.StructField("row_count", T.LongType())])
 EXPORT_SCHEMA = T.StructType(
     [
         T.StructField("output_name", T.StringType()),
@@ -69,20 +70,44 @@ class Export(NamedTuple):
     revenue_total: float | None
 
 
-def _export(table: DataFrame, out_dir: str, name: str, single_file: bool = True) -> Export:
+def _export(table: DataFrame, out_dir: str, name: str) -> Export:
     revenue = next(c for c in ("revenue", "total_revenue") if c in table.columns)
-    rows, total = write_csv(table, _join(out_dir, name), single_file, total_of=revenue)
+    rows, total = write_csv(table, _join(out_dir, name), total_of=revenue)
     return Export(name, csv_header(table), rows, total)
 
 
+def _export_in_order(table: DataFrame, out_dir: str, name: str) -> Export:
+    """Write an ordered table as one CSV file.
+
+    Many tasks aggregate and sort it into a stored table, whose files follow
+    one another in the table's order; the one task that writes the CSV file
+    only reads finished rows.
+    """
+    revenue = next(c for c in ("revenue", "total_revenue") if c in table.columns)
+    spark = table.sparkSession
+    rows, path = materialize(table, name)
+    try:
+        parts = [spark.read.schema(table.schema).parquet(f) for f in sorted(rows.inputFiles())]
+        count, total = write_csv(reduce(DataFrame.unionAll, parts), _join(out_dir, name), single_file=True, total_of=revenue)
+    finally:
+        remove_own_folder(spark, path)
+    return Export(name, csv_header(table), count, total)
+
+
 def export_kpis(fact: DataFrame, out_dir: str, parallel: int = 4) -> list[Export]:
     """Write each KPI as a CSV folder of its name; what was written, in KPI order.
 
-    The KPI jobs are small next to the cleaning, so they are submitted from a
-    few threads at once and share the executors instead of queueing one by one.
+    The fact is read once. The jobs over its totals are small, so they are
+    submitted from a few threads at once and share the executors instead of
+    queueing one by one.
     """
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        return list(pool.map(lambda n: _export(ALL_KPIS[n](fact), out_dir, n), KPI_ORDER))
+    totals, path = materialize(report_totals(fact), "report_totals")
+    try:
+        tables = kpis_from_totals(totals)
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            return list(pool.map(lambda n: _export_in_order(tables[n], out_dir, n), KPI_ORDER))
+    finally:
+        remove_own_folder(fact.sparkSession, path)
 
 
 def kpi_csv_export(spark: SparkSession, fact: DataFrame, out_dir: str) -> DataFrame:
@@ -91,7 +116,7 @@ def kpi_csv_export(spark: SparkSession, fact: DataFrame, out_dir: str) -> DataFr
 
 def export_report(fact: DataFrame, out_dir: str) -> list[Export]:
     """Write the eleven outputs of a report: the cleaned table, then each KPI."""
-    return [_export(fact, out_dir, CLEANED_NAME, single_file=False), *export_kpis(fact, out_dir)]
+    return [_export(fact, out_dir, CLEANED_NAME), *export_kpis(fact, out_dir)]
 
 
 def materialize(df: DataFrame, name: str) -> tuple[DataFrame, str]:
@@ -101,10 +126,6 @@ def materialize(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     executor never sends them back through the cleaning lineage. Each call
     writes a fresh folder, so concurrent runs do not share files.
     """
-    import uuid
-
-    from saleslake.session import checkpoint_dir
-
     path = f"{checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path), path
@@ -119,8 +140,9 @@ def remove_own_folder(spark: SparkSession, path: str | None) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
-def run_reporting(spark: SparkSession, feeds: dict[str, DataFrame], dim: DataFrame, out_dir: str) -> DataFrame:
-    """Validate, clean once, write the cleaned table, ten KPI tables and the audit; one row per output."""
+def write_report(feeds: dict[str, DataFrame], dim: DataFrame, out_dir: str) -> list[Export]:
+    """Validate, clean once, write the cleaned table, ten KPI tables and the audit below ``out_dir``."""
+    spark = dim.sparkSession
     warn_missing_fields(feeds)
     # one pass over the feeds gives the winners with every rule flag; the fact and
     # the audit are both derived from that stored table
@@ -139,7 +161,7 @@ def run_reporting(spark: SparkSession, feeds: dict[str, DataFrame], dim: DataFra
     stored = read_csv(spark, _join(out_dir, "quality_audit"), audit.schema)
     for message in audit_warnings(stored.collect()):
         log.warning(message)
-    return spark.createDataFrame([(e.output_name, e.row_count) for e in written], RUN_SCHEMA)
+    return written
 
 
 def write_cleaned(fact: DataFrame, out_dir: str) -> None:
@@ -150,12 +172,7 @@ def write_cleaned(fact: DataFrame, out_dir: str) -> None:
 def write_kpis(tables: dict[str, DataFrame], out_dir: str) -> None:
     """Write each named KPI table as a single-file CSV folder of that name, in the table's order."""
     for name, table in tables.items():
-        write_csv(table, _join(out_dir, name), single_file=True)
-
-
-def run_pipeline(feeds: dict[str, DataFrame], dim: DataFrame, out_dir: str) -> DataFrame:
-    """Validate, clean, aggregate and export all outputs; ``(output_name, row_count)`` per output."""
-    return run_reporting(dim.sparkSession, feeds, dim, out_dir)
+        _export_in_order(table, out_dir, name)
 
 
 # Reference SQL (DuckDB, over the cleaning stage expressions) of the exports: each output's
