@@ -4,9 +4,9 @@ Every job takes ``(spark, data_dir)``; ``data_dir`` holds ``retail_data1``,
 ``retail_data2``, ``product_details`` and ``workbook_files`` as Parquet, and
 returns a DataFrame. Reports are lazy and leave the action to the caller; jobs
 whose purpose is to store something (the cleaned fact and its audit, the
-masked extract, the workbook tables, the CSV exports and the streaming
-tables) write it first, to a fresh folder under the shared checkpoint folder,
-and return what they stored.
+masked extract, the workbook tables and the CSV exports) write it first and
+return what they stored. They take ``out_dir``, where outputs replace earlier
+ones; without it they write to a fresh folder under the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from saleslake.operators.cleaning import mask_contacts as _mask, parse_sale_date
 from saleslake.operators.cleaning import sale_measures as _measures, standardize_sale_text as _standardize
 from saleslake.operators.enrich import enrich_from_products as _enrich
 from saleslake.plans import fact as _fact
-from saleslake.plans.fact_store import stored_fact
+from saleslake.plans.fact_store import files_mark, keep_fact, stored_fact, write_fact
 from saleslake.sources.feeds import read_dimension, read_feeds
 
 
@@ -57,26 +57,27 @@ def mask_contacts(spark, data_dir):
     return _mask(sale_measures(spark, data_dir))
 
 
-def clean_transactions(spark, data_dir):
+def clean_transactions(spark, data_dir, out_dir=None):
     """Build the cleaned fact, write it and its quality audit as tables, and return the stored fact.
 
-    The fact is written once (replacing earlier output) so that later reports
-    read the stored table; the audit counts every rule's removals, and failed
-    dates or unknown categories are logged as warnings.
+    The fact goes to the place where the reports look for it. With ``out_dir``
+    it is also written there, replacing earlier output. The audit counts every
+    rule's removals, and failed dates or unknown categories are logged as
+    warnings.
     """
     from saleslake.plans.reporting import materialize, remove_own_folder
 
     feeds, dim = _inputs(spark, data_dir)
     _fact.warn_missing_fields(feeds)
-    out = _output_dir(spark, "clean_transactions")
+    out = _output_dir(spark, "clean_transactions", out_dir)
     # one pass over the feeds: the winners with every rule flag, stored for as long as this run needs them
     flags, flags_path = materialize(_fact.audit_frame(_fact.winners_with_source(feeds), dim), "rule_flags")
     try:
-        stored = _write_and_read(_fact.fact_from_flags(flags), f"{out}/retail_cleaned")
+        stored = keep_fact(_fact.fact_from_flags(flags), files_mark({**feeds, "products": dim}))
         _store_audit(_fact.quality_audit(feeds, dim, flags), out)
     finally:
         remove_own_folder(spark, flags_path)
-    return stored
+    return write_fact(stored, f"{out}/retail_cleaned") if out_dir else stored
 
 
 def _store_audit(audit: DataFrame, out: str) -> DataFrame:
@@ -95,10 +96,10 @@ def _write_and_read(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def quality_audit(spark, data_dir):
+def quality_audit(spark, data_dir, out_dir=None):
     """Rows that each cleaning rule removes or touches; also stored as a table, with a warning for what went wrong."""
     feeds, dim = _inputs(spark, data_dir)
-    return _store_audit(_fact.quality_audit(feeds, dim), _output_dir(spark, "quality_audit"))
+    return _store_audit(_fact.quality_audit(feeds, dim), _output_dir(spark, "quality_audit", out_dir))
 
 
 def quality_audit_by_source(spark, data_dir):
@@ -299,10 +300,10 @@ def dimension_key_conflicts(spark, data_dir):
     return reports.dimension_key_conflicts(read_dimension(spark, data_dir))
 
 
-def masked_feed_extract(spark, data_dir):
+def masked_feed_extract(spark, data_dir, out_dir=None):
     """Every raw feed row with contacts masked, written as a table for analysts."""
     extract = reports.masked_feed_extract(read_feeds(spark, data_dir))
-    return _write_and_read(extract, f"{_output_dir(spark, 'masked_feed_extract')}/masked_sales")
+    return _write_and_read(extract, f"{_output_dir(spark, 'masked_feed_extract', out_dir)}/masked_sales")
 
 
 def late_arrival_report(spark, data_dir):
@@ -315,10 +316,10 @@ def payment_failure_rate(spark, data_dir):
 
 # -- master data and restatements ---------------------------------------------
 
-def customer_master(spark, data_dir):
+def customer_master(spark, data_dir, out_dir=None):
     """One record per customer with the latest usable name, city and masked contacts, written as a table."""
     found = master_data.customer_master(read_feeds(spark, data_dir))
-    return _write_and_read(found, f"{_output_dir(spark, 'customer_master')}/customers")
+    return _write_and_read(found, f"{_output_dir(spark, 'customer_master', out_dir)}/customers")
 
 
 def product_sheet_gaps(spark, data_dir):
@@ -326,11 +327,11 @@ def product_sheet_gaps(spark, data_dir):
     return master_data.product_sheet_gaps(parse_sale_dates(spark, data_dir), read_dimension(spark, data_dir))
 
 
-def cross_system_sale_merge(spark, data_dir):
+def cross_system_sale_merge(spark, data_dir, out_dir=None):
     """The cleaned fact with each sale once, although both systems recorded it under different date texts."""
     from saleslake.plans.restatement import merge_cross_system_sales
 
-    out = _output_dir(spark, "cross_system_sale_merge")
+    out = _output_dir(spark, "cross_system_sale_merge", out_dir)
     fact = _write_and_read(cleaned_fact(spark, data_dir), f"{out}/retail_cleaned")
     return _write_and_read(merge_cross_system_sales(fact), f"{out}/merged_sales")
 
@@ -382,7 +383,7 @@ def _workbook_files(spark, data_dir):
     return read_table(spark, data_dir, "workbook_files")
 
 
-def ingest_workbooks(spark, data_dir):
+def ingest_workbooks(spark, data_dir, out_dir=None):
     """Raw sales rows of every workbook's two sales sheets, with file, sheet and row lineage."""
     from saleslake.plans.workbooks import decoded_cells, warn_missing_sheet_columns
     from saleslake.sources.workbooks import workbook_sales
@@ -391,67 +392,67 @@ def ingest_workbooks(spark, data_dir):
 
     cells = decoded_cells(_workbook_files(spark, data_dir))
     warn_missing_sheet_columns(cells)
-    out = _output_dir(spark, "ingest_workbooks")
+    out = _output_dir(spark, "ingest_workbooks", out_dir)
     _write_and_read(workbook_products(cells), f"{out}/workbook_products")
     return workbook_sales(cells)
 
 
-def clean_workbook_sales(spark, data_dir):
+def clean_workbook_sales(spark, data_dir, out_dir=None):
     """The workbooks' sales cleaned end to end with the workbooks' own product sheets."""
     from saleslake.plans.workbooks import clean_workbook_sales as _clean, decoded_cells, warn_missing_sheet_columns
 
     cells = decoded_cells(_workbook_files(spark, data_dir))
     warn_missing_sheet_columns(cells)
-    return _write_and_read(_clean(cells), f"{_output_dir(spark, 'clean_workbook_sales')}/workbook_cleaned")
+    return _write_and_read(_clean(cells), f"{_output_dir(spark, 'clean_workbook_sales', out_dir)}/workbook_cleaned")
 
 
-def workbook_quality_audit(spark, data_dir):
+def workbook_quality_audit(spark, data_dir, out_dir=None):
     """Per workbook, the rows that each cleaning rule removes or touches, to find bad export batches."""
     from saleslake.plans.workbooks import decoded_cells, warn_failing_files, workbook_quality_audit as _audit
 
     files = _workbook_files(spark, data_dir)
-    audit = _write_and_read(_audit(files, decoded_cells(files)), f"{_output_dir(spark, 'workbook_quality_audit')}/audit")
+    audit = _write_and_read(_audit(files, decoded_cells(files)), f"{_output_dir(spark, 'workbook_quality_audit', out_dir)}/audit")
     warn_failing_files(audit)
     return audit
 
 
-def workbook_reporting_run(spark, data_dir):
+def workbook_reporting_run(spark, data_dir, out_dir=None):
     """The spreadsheet exports decoded, cleaned and exported as the cleaned table plus ten KPI tables."""
     from saleslake.plans.workbooks import run_workbook_reporting
 
-    return run_workbook_reporting(_workbook_files(spark, data_dir), _output_dir(spark, "workbook_reporting_run"))
+    return run_workbook_reporting(_workbook_files(spark, data_dir), _output_dir(spark, "workbook_reporting_run", out_dir))
 
 
 # -- exports ------------------------------------------------------------------
 
-def _output_dir(spark, name):
-    """A fresh folder for this call's outputs under the shared checkpoint folder (nothing is overwritten)."""
+def _output_dir(spark, name, given=None):
+    """The folder for a job's outputs: the given one, where they replace earlier ones, or a fresh one below the checkpoint folder."""
     import uuid
 
     from saleslake.session import checkpoint_dir
 
-    return f"{checkpoint_dir(spark)}/outputs/{name}/{uuid.uuid4().hex}"
+    return given or f"{checkpoint_dir(spark)}/outputs/{name}/{uuid.uuid4().hex}"
 
 
-def cleaned_fact_csv(spark, data_dir):
+def cleaned_fact_csv(spark, data_dir, out_dir=None):
     """The cleaned fact written as a ``retail_cleaned`` CSV folder and read back."""
     from saleslake.plans.reporting import export_cleaned_fact
 
-    return export_cleaned_fact(cleaned_fact(spark, data_dir), _output_dir(spark, "cleaned_fact_csv"))
+    return export_cleaned_fact(cleaned_fact(spark, data_dir), _output_dir(spark, "cleaned_fact_csv", out_dir))
 
 
-def kpi_csv_export(spark, data_dir):
+def kpi_csv_export(spark, data_dir, out_dir=None):
     """Every KPI written as a named CSV folder; one row per folder with its header and row count."""
     from saleslake.plans.reporting import kpi_csv_export as _export
 
-    return _export(spark, cleaned_fact(spark, data_dir), _output_dir(spark, "kpi_csv_export"))
+    return _export(spark, cleaned_fact(spark, data_dir), _output_dir(spark, "kpi_csv_export", out_dir))
 
 
-def retail_reporting_run(spark, data_dir):
+def retail_reporting_run(spark, data_dir, out_dir=None):
     """The whole batch: validate, clean, aggregate and publish 11 CSV folders plus the audit."""
     from saleslake.plans.publishing import run_pipeline
 
-    return run_pipeline(*_inputs(spark, data_dir), _output_dir(spark, "retail_reporting_run"))
+    return run_pipeline(*_inputs(spark, data_dir), _output_dir(spark, "retail_reporting_run", out_dir))
 
 
 # -- streaming and incremental maintenance ------------------------------------

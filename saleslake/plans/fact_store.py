@@ -74,15 +74,26 @@ def _complete(spark: SparkSession, folder: str) -> list[str]:
     return sorted(s.getPath().getParent().toString() for s in pattern.getFileSystem(conf).globStatus(pattern) or [])
 
 
+def _place(spark: SparkSession, mark: str) -> str:
+    return f"{checkpoint_dir(spark)}/facts/{mark}"
+
+
+def keep_fact(fact: DataFrame, mark: str) -> DataFrame:
+    """Store a fact cleaned from the inputs that ``mark`` names, for :func:`stored_fact` to find.
+
+    Each call writes a folder of its own, so jobs that read an equal fact are not disturbed.
+    """
+    return write_fact(fact, f"{_place(fact.sparkSession, mark)}/{uuid.uuid4().hex}")
+
+
 def stored_fact(feeds: dict[str, DataFrame], dim: DataFrame, mark: str | None = None) -> DataFrame:
     """The cleaned fact of these inputs from the shared checkpoint folder; cleaned and stored there if it is missing.
 
-    ``mark`` names the state of the inputs (:func:`files_mark` by default,
-    which needs tables read whole; use :func:`rows_mark` for others). Two jobs that miss the fact at once both
-    store it, under names of their own.
+    ``mark`` names the state of the inputs: :func:`files_mark` by default,
+    which needs tables read whole; use :func:`rows_mark` for others.
     """
     spark = dim.sparkSession
-    folder = f"{checkpoint_dir(spark)}/facts/{mark or files_mark({**feeds, 'products': dim})}"
+    mark = mark or files_mark({**feeds, "products": dim})
     fact = clean_transactions(feeds, dim)
-    found = _complete(spark, folder)
-    return read_fact(spark, found[0], fact.schema) if found else write_fact(fact, f"{folder}/{uuid.uuid4().hex}")
+    found = _complete(spark, _place(spark, mark))
+    return read_fact(spark, found[0], fact.schema) if found else keep_fact(fact, mark)

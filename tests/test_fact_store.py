@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from saleslake import jobs
 from saleslake.operators.dashboard import slice_fact
 from saleslake.plans import fact_store
 from saleslake.plans.fact import clean_transactions, load_inputs
@@ -50,3 +51,14 @@ def test_a_slice_reads_only_matching_files(spark, data_root):
     assert months.count() == want.count() > 0
     scan = months._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [")[1].split("PushedFilters")[0]
     assert "quarter" in scan and ">= 8097" in scan and "<= 8098" in scan  # 2024 * 4 + quarter
+
+
+def test_reports_use_the_fact_that_the_cleaning_job_stored(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    for name in ("retail_data1", "retail_data2", "product_details"):
+        spark.read.parquet(f"{folder}/{name}.parquet").limit(90).write.parquet(f"{scratch}/{name}.parquet")
+    stored = jobs.clean_transactions(spark, scratch)
+    assert jobs.cleaned_fact(spark, scratch).inputFiles() == stored.inputFiles()
+    for _ in range(2):  # the second run replaces the first
+        out = jobs.clean_transactions(spark, scratch, f"{scratch}/out")
+        assert out.count() == stored.count() and out.inputFiles()[0].count("/out/retail_cleaned/") == 1
