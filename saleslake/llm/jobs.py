@@ -98,7 +98,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is toxic, learned from the labels of four fifths of them."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text").withColumn("held_out", held_out(5))
-    labels = _table(spark, data_dir, "labels").select("doc_id", "toxic")
+    labels = _table(spark, data_dir, "labels").select("doc_id", "toxic").where(~held_out(5))
     model = toxicity.fit_toxicity(docs.where("not held_out"), labels)
     return toxicity.score_toxicity(docs, model).select("doc_id", "held_out", "score", "predicted")
 

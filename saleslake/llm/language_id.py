@@ -43,7 +43,7 @@ def ngram_counts(text: str | None) -> np.ndarray | None:
     for at in range(0, len(text or ""), PIECE_CHARS):
         # one blank stands for whatever lies between letters
         letters = _NOT_LETTERS.sub(" ", text[at:at + PIECE_CHARS].lower())
-        if letters.strip(" "):
+        if any(map(str.isalpha, letters)):  # signs such as ½ alone are no text
             b = np.frombuffer(f" {letters} ".encode("utf-8", "replace"), np.uint8).astype(np.uint32)
             grams = (b[:-2] * np.uint32(0x01000193) + b[1:-1]) * np.uint32(0x01000193) + b[2:]
             grams = (grams * np.uint32(2654435761)) >> np.uint32(20)

@@ -4,8 +4,9 @@ Rows are ordered by the hash of their text. A sample drawn in proportion to
 size gives quantile boundaries in that order, which cut the rows into many
 ranges; ranges that still turn out overfull are sampled again and cut further.
 The measured ranges then fill the shards. Equal texts lie next to each other
-and share a range and a shard, unless they make up a good part of a shard:
-then they are cut by doc_id. Only keys and sizes move, never the texts.
+and share a shard, unless they alone overfill one. Where they make up a good
+part of a shard, doc_id cuts them into ranges of their own. Only keys and sizes
+move, never the texts.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from saleslake.llm.storage import stored
 RANGES_PER_SHARD = 128
 #: Sampled keys per boundary.
 SAMPLES = 8
-#: Equal texts that make up so much of a shard are spread by doc_id.
+#: Equal texts that make up so much of a shard are cut into ranges by doc_id.
 HEAVY = 0.05
 #: A range is overfull above so many times the mean size.
 OVERFULL = 4.0
@@ -81,8 +82,14 @@ def shard_by_bytes(docs: DataFrame, shards: int = 16) -> DataFrame:
     ranges = shards * RANGES_PER_SHARD
     # at most shards / HEAVY keys
     heavy = rows.groupBy("key").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > HEAVY * total / shards)
-    heavy = heavy.select("key").toPandas()["key"].to_numpy(np.int64)
+    heavy = heavy.toPandas()
+    whole = set(heavy["key"][heavy["bytes"] <= total / shards])  # these stay in one shard
+    heavy = heavy["key"].to_numpy(np.int64)
+    # no range holds a heavy key and another one
+    edges = np.concatenate([heavy, heavy[heavy < np.iinfo(np.int64).max] + 1])
+    edges = np.stack([edges, np.full(len(edges), np.iinfo(np.int64).min)], axis=1)
     bounds = _boundaries(_quantiles(_sampled(rows, total, SAMPLES * ranges), ranges), heavy)
+    bounds = np.unique(np.concatenate([bounds, edges]), axis=0)
     while True:
         placed = _with_range(rows, bounds)
         held = placed.groupBy("range").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("n")).toPandas()
@@ -94,10 +101,14 @@ def shard_by_bytes(docs: DataFrame, shards: int = 16) -> DataFrame:
             break
         bounds = wider
 
-    # the largest range goes to the lightest shard
-    full, rows_in, place = np.zeros(shards, np.int64), np.zeros(shards, np.int64), []
-    for r, size, n in held.sort_values(["bytes", "range"], ascending=[False, True])[["range", "bytes", "n"]].itertuples(index=False):
-        to = int(np.lexsort((rows_in, full))[0])
+    # the largest range goes to the lightest shard, with all ranges of the same text
+    starts = {r: int(bounds[r - 1, 0]) if r else None for r in held["range"]}
+    held["unit"] = [f"key {starts[r]}" if starts[r] in whole else f"range {r}" for r in held["range"]]
+    held["together"] = held.groupby("unit")["bytes"].transform("sum")
+    full, rows_in, place, shard_of = np.zeros(shards, np.int64), np.zeros(shards, np.int64), [], {}
+    in_turn = held.sort_values(["together", "unit", "range"], ascending=[False, True, True])
+    for r, size, n, unit in in_turn[["range", "bytes", "n", "unit"]].itertuples(index=False):
+        to = shard_of.setdefault(unit, int(np.lexsort((rows_in, full))[0]))
         place.append((int(r), to, int(rows_in[to])))
         full[to], rows_in[to] = full[to] + size, rows_in[to] + n
     shard = np.full(len(bounds) + 1, -1)

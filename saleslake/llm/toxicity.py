@@ -28,6 +28,8 @@ from saleslake.llm.storage import stored
 
 #: Bytes of each dictionary's text.
 DICTIONARY_BYTES = 1 << 17
+#: Odd factors that give four independent orders of hashes.
+SKETCH_FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
 #: Stands in both dictionaries and on both sides of each window: zstandard neither looks for matches in
 #: the last bytes of its input nor compresses what saves only a few, and the words are short.
 FRAME = b"the same words open every window|"
@@ -90,9 +92,12 @@ class ToxicityModel:
 
 
 def _sketch(text: str | None) -> int:
-    """Near copies mostly share this smallest hash of two neighbouring words."""
+    """Near copies mostly share this checksum of four smallest hashes of two neighbouring words, other texts do not."""
     w = list(windows(text))
-    return min((zlib.crc32(b, zlib.crc32(a)) for a, b in zip(w, w[1:])), default=len(w))
+    pairs = np.array([zlib.crc32(b, zlib.crc32(a)) for a, b in zip(w, w[1:])], np.uint32)
+    if not len(pairs):
+        return zlib.crc32(b" ".join(w))
+    return zlib.crc32((pairs[:, None] * SKETCH_FACTORS).min(axis=0).tobytes())
 
 
 def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
