@@ -385,25 +385,26 @@ def _workbook_files(spark, data_dir):
 
 def ingest_workbooks(spark, data_dir, out_dir=None):
     """Raw sales rows of every workbook's two sales sheets, with file, sheet and row lineage."""
-    from saleslake.plans.workbooks import decoded_cells, warn_missing_sheet_columns
+    from saleslake.plans.workbooks import decoded_cells, report_missing_columns
     from saleslake.sources.workbooks import workbook_sales
 
     from saleslake.sources.workbooks import workbook_products
 
     cells = decoded_cells(_workbook_files(spark, data_dir))
-    warn_missing_sheet_columns(cells)
     out = _output_dir(spark, "ingest_workbooks", out_dir)
+    report_missing_columns(cells, out)
     _write_and_read(workbook_products(cells), f"{out}/workbook_products")
     return workbook_sales(cells)
 
 
 def clean_workbook_sales(spark, data_dir, out_dir=None):
     """The workbooks' sales cleaned end to end with the workbooks' own product sheets."""
-    from saleslake.plans.workbooks import clean_workbook_sales as _clean, decoded_cells, warn_missing_sheet_columns
+    from saleslake.plans.workbooks import clean_workbook_sales as _clean, decoded_cells, report_missing_columns
 
     cells = decoded_cells(_workbook_files(spark, data_dir))
-    warn_missing_sheet_columns(cells)
-    return _write_and_read(_clean(cells), f"{_output_dir(spark, 'clean_workbook_sales', out_dir)}/workbook_cleaned")
+    out = _output_dir(spark, "clean_workbook_sales", out_dir)
+    report_missing_columns(cells, out)
+    return _write_and_read(_clean(cells), f"{out}/workbook_cleaned")
 
 
 def workbook_quality_audit(spark, data_dir, out_dir=None):

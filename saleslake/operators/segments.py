@@ -53,7 +53,10 @@ def _means(df: DataFrame, seg) -> dict[int, tuple[float, ...]]:
 
 
 def kmeans(features: DataFrame, k: int = 4) -> DataFrame:
-    """``(customer_id, segment)`` at a fixed point of Lloyd's algorithm: no customer changes segment any more."""
+    """``(customer_id, segment)`` at a fixed point of Lloyd's algorithm: no customer changes segment any more.
+
+    There are fewer than ``k`` segments only if fewer customers differ in their features.
+    """
     score = sum((F.col(f) for f in FEATURES), F.lit(0.0))
     bounds = features.select(score.alias("_s")).approxQuantile("_s", [(i + 1) / k for i in range(k - 1)], 0.0)
     before = F.lit(0)
@@ -61,6 +64,9 @@ def kmeans(features: DataFrame, k: int = 4) -> DataFrame:
         before = before + F.when(score > F.lit(b), 1).otherwise(0)
     found = _means(features, before)
     centers = [found[i] for i in sorted(found)]
+    if not centers:
+        return features.select("customer_id", F.lit(0).alias("segment"))
+    k = min(k, features.select(*FEATURES).distinct().limit(k).count())
     while True:
         while len(centers) < k:
             _, dist = _assign(features, centers)

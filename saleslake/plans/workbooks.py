@@ -36,14 +36,16 @@ def decoded_cells(files: DataFrame) -> DataFrame:
     return workbook_cells(files).checkpoint(eager=True)
 
 
-def warn_missing_sheet_columns(cells: DataFrame) -> list[tuple]:
-    """Log sales sheets whose header lacks expected columns; returns ``(path, sheet, column)`` triples."""
-    missing = [tuple(r) for r in sheet_column_report(cells).where(~F.col("present")).select("source_path", "sheet", "column").collect()]
-    by_sheet: dict[tuple, list[str]] = {}
-    for path, sheet, col in missing:
-        by_sheet.setdefault((path, sheet), []).append(col)
-    for (path, sheet), cols in sorted(by_sheet.items()):
-        log.warning("Sheet %s of %s lacks columns: %s", sheet, path, ", ".join(cols))
+def report_missing_columns(cells: DataFrame, out_dir: str) -> DataFrame:
+    """Write which sales sheets lack which expected columns as table ``missing_columns``; the stored table.
+
+    A warning per sheet name and column says how many files lack it.
+    """
+    path = f"{out_dir.rstrip('/')}/missing_columns"
+    write_table(sheet_column_report(cells).where(~F.col("present")).select("source_path", "sheet", "column"), path)
+    missing = cells.sparkSession.read.parquet(path)
+    for row in missing.groupBy("sheet", "column").count().orderBy("sheet", "column").collect():  # a row per expected column
+        log.warning("Sheet %s lacks column %s in %d files", *row)
     return missing
 
 
@@ -120,7 +122,7 @@ def run_workbook_reporting(files: DataFrame, out_dir: str) -> DataFrame:
     """
     spark = files.sparkSession
     cells = decoded_cells(files)
-    warn_missing_sheet_columns(cells)
+    report_missing_columns(cells, out_dir)
     fact_path = None
     try:
         fact, fact_path = materialize(clean_workbook_sales(cells), "workbook_fact")

@@ -17,6 +17,7 @@ import re
 import zipfile
 import zlib
 from datetime import datetime, timedelta
+from itertools import islice
 from xml.etree import ElementTree as ET
 
 import numpy as np
@@ -32,6 +33,8 @@ log = logging.getLogger(__name__)
 
 SALES_SHEETS = ("retail_data1", "retail_data2")
 PRODUCT_SHEET = "product_details"
+# Sheet rows that leave the decoder at once.
+BATCH_ROWS = 2000
 
 CELL_ROWS = T.StructType(
     [
@@ -166,7 +169,11 @@ def _decode(content: bytes, sheets):
         if sheets is not None and sheet not in sheets:
             continue
         with z.open(member) as fh:
-            for _, el in ET.iterparse(fh, events=("end",)):
+            rows = None
+            for event, el in ET.iterparse(fh, events=("start", "end")):
+                if event == "start":
+                    rows = el if el.tag == f"{_NS}sheetData" else rows
+                    continue
                 if el.tag != f"{_NS}row":
                     continue
                 cells: list[str | None] = []
@@ -177,19 +184,16 @@ def _decode(content: bytes, sheets):
                         cells.extend([None] * (idx + 1 - len(cells)))
                     cells[idx] = _cell_text(c, shared, date_styles, date1904)
                 yield sheet, int(el.get("r")), cells
-                el.clear()
+                rows.clear()  # rows that were read are not kept
 
 
 def _decode_batches(batches, sheets):
+    """Cell rows of each workbook in small frames, so that a large sheet never lies whole in memory."""
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
-            out = {"source_path": [], "sheet": [], "row_number": [], "cells": []}
-            for sheet, row, cells in decode_workbook(path, bytes(content), sheets):
-                out["source_path"].append(path)
-                out["sheet"].append(sheet)
-                out["row_number"].append(row)
-                out["cells"].append(cells)
-            yield pd.DataFrame(out)
+            rows = ((path, *row) for row in decode_workbook(path, bytes(content), sheets))
+            while batch := list(islice(rows, BATCH_ROWS)):
+                yield pd.DataFrame(batch, columns=["source_path", "sheet", "row_number", "cells"])
 
 
 def workbook_cells(files: DataFrame, sheets=SALES_SHEETS + (PRODUCT_SHEET,)) -> DataFrame:

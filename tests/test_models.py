@@ -3,6 +3,7 @@
 import math
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from saleslake import jobs
@@ -92,6 +93,13 @@ def test_kmeans_reaches_a_fixed_point(spark, data_root):
         assert d[r.segment] <= min(d.values()) + 1e-9
 
 
+@pytest.mark.parametrize("customers,segments", [([], 0), ([1.0], 1), ([1.0, 5.0], 2), ([2.0] * 4, 1), ([1.0, 1.0, 2.0, 3.0, 9.0], 4)])
+def test_kmeans_ends_for_few_customers(spark, customers, segments):
+    rows = [(i, v, v, 0.0) for i, v in enumerate(customers)]
+    got = kmeans(spark.createDataFrame(rows, "customer_id long, _f0 double, _f1 double, _f2 double"), 4).collect()
+    assert len(got) == len(rows) and len({r.segment for r in got}) == segments
+
+
 def test_sketch_error_bounds(spark, data_root):
     fact = jobs.cleaned_fact(spark, os.path.join(data_root, "sf0.01")).cache()
     exact = {(r.year, r.month): r.n for r in fact.groupBy("year", "month").agg(F.count_distinct("customer_id").alias("n")).collect()}

@@ -5,6 +5,7 @@ import io
 import os
 import zipfile
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from saleslake.operators.components import connected_components
 from saleslake.operators.dashboard import slice_fact
 from saleslake.operators.forecast import monthly_revenue_forecast
 from saleslake.sources.csv_io import read_csv, write_csv
+from saleslake.sources import workbooks
 from saleslake.sources.workbooks import WorkbookError, decode_workbook
 
 
@@ -57,6 +59,15 @@ def test_damage_inside_a_workbook_names_the_file(spark, data_root):
         list(decode_workbook("batch-7.xlsx", out.getvalue()))
 
 
+def test_large_sheets_leave_the_decoder_in_small_batches(spark, data_root, monkeypatch):
+    files = spark.read.parquet(os.path.join(data_root, "sf0.001", "workbook_files.parquet")).select("path", "content").toPandas()
+    whole = pd.concat(workbooks._decode_batches([files], workbooks.SALES_SHEETS), ignore_index=True)
+    monkeypatch.setattr(workbooks, "BATCH_ROWS", 50)
+    parts = list(workbooks._decode_batches([files], workbooks.SALES_SHEETS))
+    assert max(map(len, parts)) == 50 and len(whole) > 50
+    assert pd.concat(parts, ignore_index=True).equals(whole)
+
+
 def test_csv_times_do_not_depend_on_the_session_zone(spark, scratch):
     before = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")

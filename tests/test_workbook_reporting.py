@@ -16,7 +16,7 @@ def test_report_is_complete_and_a_rerun_replaces_it(spark, data_root, scratch):
     first = {r.output_name: (r.row_count, r.revenue_total) for r in run_workbook_reporting(files, scratch).collect()}
     again = {r.output_name: (r.row_count, r.revenue_total) for r in run_workbook_reporting(files, scratch).collect()}
     assert len(first) == 11 and first == again
-    assert sorted(os.listdir(scratch)) == sorted([*first, "workbook_quality_audit"])
+    assert sorted(os.listdir(scratch)) == sorted([*first, "workbook_quality_audit", "missing_columns"])
     fact_rows = clean_workbook_sales(decoded_cells(files)).count()
     assert first["retail_cleaned"][0] == fact_rows
     assert first["retail_cleaned"][1] == pytest.approx(first["kpi_summary"][1], abs=0.01)
