@@ -3,6 +3,7 @@
 import os
 
 from saleslake import jobs
+from saleslake.plans.fact import clean_transactions, load_inputs
 
 
 def _plan(df):
@@ -11,7 +12,7 @@ def _plan(df):
 
 def test_fact_plan(spark, data_root):
     spark.catalog.clearCache()
-    plan = _plan(jobs.cleaned_fact(spark, os.path.join(data_root, "sf0.01")))
+    plan = _plan(clean_transactions(*load_inputs(spark, os.path.join(data_root, "sf0.01"))))
     assert plan.count("BroadcastHashJoin") + plan.count("SortMergeJoin") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "PushedFilters" in plan or "Filter" in plan
