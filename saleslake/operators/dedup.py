@@ -11,7 +11,7 @@ reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleslake.schema import DEDUP_KEY, RAW_COLUMNS
@@ -28,6 +28,12 @@ def tiebreak_columns(df: DataFrame, exclude) -> list[str]:
     return known + extra
 
 
+def row_digests(columns) -> tuple[Column, Column]:
+    """128 bits in two numbers that are equal for rows equal in ``columns``, missing values included."""
+    missing = F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in columns])
+    return F.xxhash64(missing, *columns), F.xxhash64(*columns, missing)
+
+
 def dedup_exact(df: DataFrame) -> DataFrame:
     """Rows equal in every column collapse to one; NULL equals NULL."""
     return df.dropDuplicates()

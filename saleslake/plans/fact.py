@@ -27,7 +27,7 @@ from saleslake.operators.cleaning import (
     valid_quantity,
 )
 from saleslake.operators.cleaning import with_parsed_date
-from saleslake.operators.dedup import STATUS, dedup_by_priority, dedup_sales, filter_successful, is_successful, tiebreak_columns
+from saleslake.operators.dedup import STATUS, dedup_by_priority, dedup_sales, filter_successful, is_successful, row_digests, tiebreak_columns
 from saleslake.operators.enrich import enrich_from_products, lookup_dimension
 from saleslake.schema import DEDUP_KEY, FACT_COLUMNS
 from saleslake.sources.feeds import read_dimension, read_feeds, union_sources, warn_missing_fields
@@ -118,10 +118,10 @@ def count_copies(feeds: dict[str, DataFrame], keep_extras: bool = True) -> DataF
     """
     combined = union_sources(feeds, source_col=SOURCE, keep_extras=keep_extras)
     data = [c for c in combined.columns if c != SOURCE]
-    missing = F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in data])
+    first, second = row_digests(data)
     feed = F.array_position(F.array(*[F.lit(n) for n in feeds]), F.col(SOURCE)).cast("int")
     digests = combined.select(
-        feed.alias("_feed"), F.xxhash64(missing, *data).alias("_digest1"), F.xxhash64(*data, missing).alias("_digest2"))
+        feed.alias("_feed"), first.alias("_digest1"), second.alias("_digest2"))
     numbers = range(len(feeds))
     rows = digests.groupBy("_digest1", "_digest2").agg(
         F.min("_feed").alias("_first"), *[F.count_if(F.col("_feed") == i + 1).alias(f"_raw_{i}") for i in numbers])

@@ -67,7 +67,7 @@ def read_fact(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def _complete(spark: SparkSession, folder: str) -> list[str]:
+def finished_tables(spark: SparkSession, folder: str) -> list[str]:
     """Finished tables in ``folder``: Spark leaves the file _SUCCESS in each when its last task is done."""
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
     pattern = jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
@@ -95,5 +95,5 @@ def stored_fact(feeds: dict[str, DataFrame], dim: DataFrame, mark: str | None =
     spark = dim.sparkSession
     mark = mark or files_mark({**feeds, "products": dim})
     fact = clean_transactions(feeds, dim)
-    found = _complete(spark, _place(spark, mark))
+    found = finished_tables(spark, _place(spark, mark))
     return read_fact(spark, found[0], fact.schema) if found else keep_fact(fact, mark)

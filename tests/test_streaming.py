@@ -7,7 +7,7 @@ import pytest
 
 from saleslake.operators.kpi import kpi_revenue_by_category
 from saleslake.plans.fact import clean_transactions, quality_audit
-from saleslake.sources.feeds import read_dimension, read_feeds
+from saleslake.sources.feeds import read_dimension, read_feeds, union_sources
 from saleslake.streaming.engine import StreamingCleaner, read_feed_streams
 
 
@@ -32,7 +32,7 @@ def landed(data_root, tmp_path_factory):
 def test_stream_equals_batch_and_resumes(spark, landed, tmp_path):
     src, sources = landed
     dim = read_dimension(spark, src)
-    cleaner = StreamingCleaner(spark, str(tmp_path / "tables"), dim)
+    cleaner = StreamingCleaner(spark, str(tmp_path / "tables"), dim, buckets=3, merge_every=2)
     ckpt = str(tmp_path / "checkpoint")
     # first run: one file per trigger, stopped after the first micro-batches
     first = cleaner.run(read_feed_streams(spark, sources, max_files=1), ckpt, trigger_once=False)
@@ -62,3 +62,21 @@ def test_stream_equals_batch_and_resumes(spark, landed, tmp_path):
     from datetime import timedelta
 
     assert all(r.window_end + timedelta(days=7) <= newest for r in closed)
+
+
+def test_batch_processed_again_replaces_its_own_additions(spark, data_root, tmp_path):
+    src = os.path.join(data_root, "odd")
+    feeds, dim = read_feeds(spark, src), read_dimension(spark, src)
+    rows = union_sources(feeds, source_col="_source").persist()
+    cleaner = StreamingCleaner(spark, str(tmp_path / "tables"), dim, buckets=2, merge_every=1)
+    halves = [rows.where("pmod(transaction_id, 2) = 0"), rows.where("pmod(transaction_id, 2) = 0 IS NOT TRUE")]
+    for batch_id, part in [(0, halves[0]), (1, rows), (1, halves[1]), (2, halves[0])]:
+        cleaner.process_batch(part, batch_id)
+    batch = clean_transactions(feeds, dim)
+    assert cleaner.fact().exceptAll(batch).count() == 0 and batch.exceptAll(cleaner.fact()).count() == 0
+    again = {r.metric: r.value for r in cleaner.quality_counters(["retail_data1", "retail_data2"]).collect()}
+    audit = {r.metric: r.value for r in quality_audit(feeds, dim).collect()}
+    # the first half arrived twice, so all its rows are copies the second time
+    extra = halves[0].count()
+    assert again["exact_duplicates_removed"] == audit["exact_duplicates_removed"] + extra
+    assert again["final_rows"] == audit["final_rows"]
