@@ -314,6 +314,21 @@ def payment_failure_rate(spark, data_dir):
     return reports.payment_failure_rate(read_feeds(spark, data_dir))
 
 
+def rejected_sales(spark, data_dir, out_dir=None):
+    """Every feed row that the cleaning removes, with the rule that removed it, written as a table for the stores."""
+    from saleslake.plans.rejected import rejected_sales as _rejected
+
+    rejected = _rejected(*_inputs(spark, data_dir))
+    return _write_and_read(rejected, f"{_output_dir(spark, 'rejected_sales', out_dir)}/rejected_sales")
+
+
+def feed_format_drift(spark, data_dir):
+    """Per feed, field and month, new ways of writing a field and how far their mix moved."""
+    from saleslake.operators.drift import feed_format_drift as _drift
+
+    return _drift(read_feeds(spark, data_dir))
+
+
 # -- master data and restatements ---------------------------------------------
 
 def customer_master(spark, data_dir, out_dir=None):
@@ -350,6 +365,32 @@ def date_order_correction(spark, data_dir):
     return _correction(*_inputs(spark, data_dir))
 
 
+def revenue_restatement(spark, data_dir, out_dir=None):
+    """Monthly revenue from reported to corrected, one correction at a time; the corrected fact is written as a table."""
+    from saleslake.plans.restatement import corrected_sales, merge_cross_system_sales, revenue_restatement as _restatement
+
+    out = _output_dir(spark, "revenue_restatement", out_dir)
+    corrected = _write_and_read(corrected_sales(*_inputs(spark, data_dir)), f"{out}/corrected_records")
+    merged = _write_and_read(merge_cross_system_sales(corrected.drop("first_reading")), f"{out}/corrected_sales")
+    return _restatement(cleaned_fact(spark, data_dir), corrected, merged)
+
+
+def customer_erasure(spark, data_dir, request, out_dir=None):
+    """Both feeds without the names and contacts of the people in ``request``, written as a table.
+
+    The number of rows erased per feed is stored beside it and logged.
+    """
+    import logging
+
+    from saleslake.plans.erasure import erase_customers, erased_rows
+
+    out = _output_dir(spark, "customer_erasure", out_dir)
+    rows = _write_and_read(erase_customers(read_feeds(spark, data_dir), request), f"{out}/sales")
+    for r in _write_and_read(erased_rows(rows), f"{out}/erased_rows").collect():
+        logging.getLogger(__name__).info("%s: erased the person on %d rows", r["source"], r["erased_rows"])
+    return rows
+
+
 # -- sketches and samples -----------------------------------------------------
 
 def approx_unique_customers_monthly(spark, data_dir):
@@ -462,17 +503,18 @@ def _streamed(spark, data_dir, purpose: str, lateness_days: float = 7.0):
     """Run (or resume) the streaming cleaner over the feeds of ``data_dir`` and return it.
 
     State and outputs live under the checkpoint folder, in a sub-folder named
-    after the data folder, so rerunning on the same input resumes the same
-    stream and processes nothing twice.
+    after the state of the input, so rerunning on the same input resumes the same
+    stream and processes nothing twice, while a replaced file starts a new one.
     """
     import hashlib
 
     from saleslake.session import checkpoint_dir
     from saleslake.streaming.engine import StreamingCleaner, read_feed_streams
 
-    tag = hashlib.sha1(f"{data_dir}|{lateness_days}".encode()).hexdigest()[:12]
+    feeds, dim = _inputs(spark, data_dir)
+    tag = hashlib.sha1(f"{data_dir}|{lateness_days}|{files_mark({**feeds, 'products': dim})}".encode()).hexdigest()[:12]
     base = f"{checkpoint_dir(spark)}/{purpose}/{tag}"
-    cleaner = StreamingCleaner(spark, f"{base}/tables", read_dimension(spark, data_dir), lateness_days)
+    cleaner = StreamingCleaner(spark, f"{base}/tables", dim, lateness_days)
     sources = {n: (data_dir, f"{n}.parquet") for n in ("retail_data1", "retail_data2")}
     cleaner.run(read_feed_streams(spark, sources), f"{base}/checkpoint")
     return cleaner

@@ -58,20 +58,28 @@ def date_orders(feeds: dict[str, DataFrame]) -> DataFrame:
     return counts.withColumn("day_first", F.col("day_first_wrong") < F.col("month_first_wrong"))
 
 
-def date_order_correction(feeds: dict[str, DataFrame], dim: DataFrame) -> DataFrame:
-    """Monthly records and revenue as reported, and with each feed's dates read in its own order.
+def with_own_order(rows: DataFrame, feeds: dict[str, DataFrame]) -> DataFrame:
+    """Replace the column ``_source`` of raw rows by ``_own_order``, the date as their feed writes it.
 
-    The order found per feed and layout is logged. The sales are cleaned once
-    and counted under both dates, so the totals of both sides agree.
+    It is NULL where the usual reading holds. The order found per feed and
+    layout is logged.
     """
     day_first = F.lit(False)
     for r in date_orders(feeds).collect():  # at most one row per feed and open layout
         log.info("%s writes %s with the %s first", r["source"], r["layout"], "day" if r["day_first"] else "month")
         if r["day_first"]:
             day_first = day_first | ((F.col(SOURCE) == r["source"]) & (F.col("_layout") == r["layout"]))
-    winners = _with_open_layout(dedup_by_priority(union_sources(feeds, source_col=SOURCE)))
     own_order = F.when(F.coalesce(day_first, F.lit(False)), parse_stripped_date("_text", DAY_FIRST))
-    sales = measured_sales(winners.withColumn("_own_order", own_order).drop("_text", "_layout", SOURCE), dim)
+    return _with_open_layout(rows).withColumn("_own_order", own_order).drop("_text", "_layout", SOURCE)
+
+
+def date_order_correction(feeds: dict[str, DataFrame], dim: DataFrame) -> DataFrame:
+    """Monthly records and revenue as reported, and with each feed's dates read in its own order.
+
+    The sales are cleaned once and counted under both dates, so the totals of
+    both sides agree.
+    """
+    sales = measured_sales(with_own_order(dedup_by_priority(union_sources(feeds, source_col=SOURCE)), feeds), dim)
     corrected = F.coalesce("_own_order", "transaction_date")
     revenue, nothing = F.col("revenue").cast(MONEY_TYPE), F.lit(0).cast(MONEY_TYPE)
 

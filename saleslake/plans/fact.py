@@ -81,9 +81,13 @@ def measured_sales(winners: DataFrame, dim: DataFrame) -> DataFrame:
 
     Contacts are still in clear; further columns are kept.
     """
+    return measured_dated_sales(parse_sale_dates(filter_successful(winners)), dim)
+
+
+def measured_dated_sales(dated: DataFrame, dim: DataFrame) -> DataFrame:
+    """The stages after the date rule."""
     return (
-        parse_sale_dates(filter_successful(winners))
-        .transform(standardize_sale_text)
+        dated.transform(standardize_sale_text)
         .transform(lambda df: enrich_from_products(df, dim))
         .transform(sale_measures)
     )

@@ -1,4 +1,4 @@
-"""Revenue counted once and as it stood: merged cross-system sales and month-end closes."""
+"""Revenue counted once, as it stood and as it should have been: merged sales, month-end closes, corrections in steps."""
 
 from __future__ import annotations
 
@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from saleslake.functions.numbers import money_sum
+from saleslake.operators.cleaning import mask_contacts, parse_sale_dates
 from saleslake.operators.common import month_index
 from saleslake.operators.dedup import STATUS, tiebreak_columns
-from saleslake.plans.fact import measured_sales
+from saleslake.operators.reports import is_paid
+from saleslake.plans.date_order import with_own_order
+from saleslake.plans.fact import SOURCE, measured_dated_sales, measured_sales
 from saleslake.schema import DEDUP_KEY, FACT_COLUMNS
 from saleslake.sources.feeds import union_sources
 
@@ -83,6 +86,51 @@ def revenue_by_month_close(feeds: dict[str, DataFrame], dim: DataFrame) -> DataF
     )
 
 
+def corrected_sales(feeds: dict[str, DataFrame], dim: DataFrame) -> DataFrame:
+    """The cleaned fact with the final payment status of each sale and its date in its feed's own order.
+
+    The final status is that of the latest export, not the greatest text.
+    ``first_reading`` keeps the date as the cleaned fact reads it.
+    """
+    keys = list(DEDUP_KEY)
+    rows = union_sources(feeds, source_col=SOURCE)
+    rest = tiebreak_columns(rows, [*keys, STATUS, "exported_at"])
+    latest = rows.groupBy(*keys).agg(F.max(F.struct("exported_at", STATUS, *rest)).alias("_latest"))
+    paid = latest.select(*keys, "_latest.*").where(is_paid())
+    dated = parse_sale_dates(with_own_order(paid, feeds))
+    own = dated.withColumn("first_reading", F.col("transaction_date")).withColumn(
+        "transaction_date", F.coalesce("_own_order", "transaction_date"))
+    return mask_contacts(measured_dated_sales(own, dim)).select(*FACT_COLUMNS, "first_reading")
+
+
+def revenue_restatement(reported: DataFrame, corrected: DataFrame, merged: DataFrame) -> DataFrame:
+    """Monthly records and revenue from the cleaned fact to the fully corrected one, one correction at a time.
+
+    ``corrected`` comes from :func:`corrected_sales` and ``merged`` from
+    :func:`merge_cross_system_sales` of it. Each month has a row per stage,
+    with zeros where that stage has no sales.
+    """
+    first = F.col("first_reading")
+    stages = {
+        "reported": reported.select("year", "month", "revenue"),
+        "payment_status": corrected.select(F.year(first).alias("year"), F.month(first).alias("month"), "revenue"),
+        "date_order": corrected.select("year", "month", "revenue"),
+        "recorded_twice": merged.select("year", "month", "revenue"),
+    }
+    rows = None
+    for name, sales in stages.items():
+        sums = sales.groupBy("year", "month").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("revenue").cast(_EXACT)).alias("total"))
+        sums = sums.withColumn("of", F.lit(name))
+        rows = sums if rows is None else rows.unionByName(sums)
+    found = F.map_from_entries(F.collect_list(F.struct("of", F.struct("n", "total").alias("v"))))  # four entries a month
+    months = rows.groupBy("year", "month").agg(found.alias("found"))
+    return months.select("year", "month", "found", F.explode(F.array(*[F.lit(s) for s in stages])).alias("stage")).select(
+        "stage", "year", "month",
+        F.coalesce(F.try_element_at("found", F.col("stage"))["n"], F.lit(0).cast("bigint")).alias("records"),
+        F.coalesce(F.try_element_at("found", F.col("stage"))["total"].cast("double"), F.lit(0.0)).alias("revenue"),
+    )
+
+
 # Reference SQL (DuckDB, over the cleaning stage expressions).
 _OTHERS = ", ".join(f"{c} NULLS FIRST" for c in FACT_COLUMNS if c not in SALE_KEY and c != "exported_at")
 CROSS_SYSTEM_SALE_MERGE_SQL = f"""
