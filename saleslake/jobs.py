@@ -12,6 +12,7 @@ ones; without it they write to a fresh folder under the shared checkpoint folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from saleslake.operators import customers, dashboard, kpi, master_data, products, reports, sketches, trends
 from saleslake.operators.cleaning import mask_contacts as _mask, parse_sale_dates as _parse
@@ -391,6 +392,15 @@ def customer_erasure(spark, data_dir, request, out_dir=None):
     return rows
 
 
+def customer_next_purchase(spark, data_dir):
+    """Each customer's chance to buy within 90 days, and the same estimate made 90 days earlier with what happened."""
+    from saleslake.operators.next_purchase import customer_next_purchase as _next
+    from saleslake.plans.date_order import sales_in_own_order
+
+    sales = sales_in_own_order(*_inputs(spark, data_dir))
+    return _next(sales.select("customer_id", F.col("own_date").alias("transaction_date")))
+
+
 # -- sketches and samples -----------------------------------------------------
 
 def approx_unique_customers_monthly(spark, data_dir):

@@ -73,14 +73,20 @@ def with_own_order(rows: DataFrame, feeds: dict[str, DataFrame]) -> DataFrame:
     return _with_open_layout(rows).withColumn("_own_order", own_order).drop("_text", "_layout", SOURCE)
 
 
+def sales_in_own_order(feeds: dict[str, DataFrame], dim: DataFrame) -> DataFrame:
+    """The cleaned sales, contacts in clear, with ``own_date``: the date as each feed writes it."""
+    winners = dedup_by_priority(union_sources(feeds, source_col=SOURCE))
+    sales = measured_sales(with_own_order(winners, feeds), dim)
+    return sales.withColumn("own_date", F.coalesce("_own_order", "transaction_date")).drop("_own_order")
+
+
 def date_order_correction(feeds: dict[str, DataFrame], dim: DataFrame) -> DataFrame:
     """Monthly records and revenue as reported, and with each feed's dates read in its own order.
 
     The sales are cleaned once and counted under both dates, so the totals of
     both sides agree.
     """
-    sales = measured_sales(with_own_order(dedup_by_priority(union_sources(feeds, source_col=SOURCE)), feeds), dim)
-    corrected = F.coalesce("_own_order", "transaction_date")
+    sales, corrected = sales_in_own_order(feeds, dim), F.col("own_date")
     revenue, nothing = F.col("revenue").cast(MONEY_TYPE), F.lit(0).cast(MONEY_TYPE)
 
     def counted(year, month, reported: bool):
