@@ -5,6 +5,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from saleslake import jobs
 from saleslake.operators.kpi import kpi_revenue_by_category
 from saleslake.plans.fact import clean_transactions, quality_audit
 from saleslake.sources.feeds import read_dimension, read_feeds, union_sources
@@ -80,3 +81,21 @@ def test_batch_processed_again_replaces_its_own_additions(spark, data_root, tmp_
     extra = halves[0].count()
     assert again["exact_duplicates_removed"] == audit["exact_duplicates_removed"] + extra
     assert again["final_rows"] == audit["final_rows"]
+
+
+@pytest.fixture(scope="module")
+def folder_tables(spark, data_root, tmp_path_factory):
+    """The tables of a data folder, each as a folder of several files instead of one file."""
+    src, dest = os.path.join(data_root, "sf0.001"), str(tmp_path_factory.mktemp("folders"))
+    for name in ("retail_data1", "retail_data2", "product_details"):
+        spark.read.parquet(f"{src}/{name}.parquet").repartition(2).write.parquet(f"{dest}/{name}.parquet")
+    return src, dest
+
+
+@pytest.mark.parametrize("job", [
+    "incremental_fact_refresh",
+])
+def test_streams_tables_of_several_files(spark, folder_tables, job):
+    one_file, several = (getattr(jobs, job)(spark, d) for d in folder_tables)
+    assert several.count() > 0
+    assert several.exceptAll(one_file).count() == 0 and one_file.exceptAll(several).count() == 0
