@@ -96,6 +96,7 @@ def folder_tables(spark, data_root, tmp_path_factory):
     "incremental_fact_refresh",
     "streaming_clean_transactions",
     "streaming_hourly_city_revenue",
+    "streaming_late_quarantine",
 ])
 def test_streams_tables_of_several_files(spark, folder_tables, job):
     one_file, several = (getattr(jobs, job)(spark, d) for d in folder_tables)
