@@ -98,6 +98,7 @@ def folder_tables(spark, data_root, tmp_path_factory):
     "streaming_hourly_city_revenue",
     "streaming_late_quarantine",
     "streaming_quality_counters",
+    "streaming_revenue_by_category",
 ])
 def test_streams_tables_of_several_files(spark, folder_tables, job):
     one_file, several = (getattr(jobs, job)(spark, d) for d in folder_tables)
