@@ -42,8 +42,6 @@ CANDIDATES = {
 #: What a credential is called in front of it.
 NAMED = r"(?i)(pass(word|wd)?|secret|token|api_?key|access_?key)[\"']?\s*[=:]\s*[\"']?"
 CONTEXT = 24
-#: Labelled candidates that the trees are fitted on, at most about.
-FIT_SAMPLE = 20_000
 PRECISION = 0.99
 
 FEATURES = ["length", "digits", "upper", "lower", "marks", "changes", "blank_before", "blank_after", "equals_before", "words_around"]
@@ -111,20 +109,27 @@ def _label() -> Column:
     )
 
 
+def labelled_candidates(described: DataFrame) -> DataFrame:
+    """Every candidate of known nature: label, features, whether the trees are fitted on it (else it calibrates them).
+
+    Those that look the same to the trees are one row, with their number as ``weight``.
+    """
+    fits = F.pmod(F.xxhash64("value"), F.lit(3)) > 0
+    labelled = described.select(_label().alias("label"), fits.alias("fits"), *FEATURES).where("label is not null")
+    return labelled.groupBy("label", "fits", *FEATURES).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+
+
 def _chosen(described: DataFrame) -> DataFrame:
     """Added candidates: the trees' probability lies above the threshold and no certain span overlaps."""
-    labelled = described.withColumn("label", _label()).where("label is not null")
-    n = labelled.count()
-    draw = F.pmod(F.xxhash64("doc_id", "start", "value"), F.lit(1_000_000)) / 1e6
-    sample = labelled.where(draw < FIT_SAMPLE / max(1, n)).select("label", "value", *FEATURES)
-    sample = stored(sample.withColumn("fits", F.pmod(F.xxhash64("value"), F.lit(3)) > 0))
-    if sample.where("fits").select("label").distinct().count() < 2:
+    known = stored(labelled_candidates(described))
+    if known.where("fits").select("label").distinct().count() < 2:
         return described.where("false")
-    trees = GBTClassifier(labelCol="label", featuresCol="features", maxIter=8, maxDepth=3, stepSize=0.4, seed=3)
-    model = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), trees]).fit(sample.where("fits"))
+    trees = GBTClassifier(labelCol="label", featuresCol="features", weightCol="weight", maxIter=8, maxDepth=3, stepSize=0.4, seed=3)
+    model = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), trees]).fit(known.where("fits"))
     scored = lambda df: model.transform(df).withColumn("chance", vector_to_array("probability")[1]).drop("features", "rawPrediction", "probability", "prediction")
 
-    kept_out = scored(sample.where("not fits")).groupBy(F.floor(F.col("chance") * 50).alias("step")).agg(F.sum("label").alias("right"), F.count("label").alias("all"))
+    kept_out = scored(known.where("not fits")).groupBy(F.floor(F.col("chance") * 50).alias("step")).agg(
+        F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("all"))
     right = total = 0
     threshold = None
     for r in kept_out.orderBy(F.desc("step")).collect():  # at most 51 steps

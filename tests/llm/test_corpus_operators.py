@@ -225,3 +225,12 @@ def test_empty_tables_give_empty_results(spark, apply):
     assert apply(table(spark, [])).count() == 0
 
 
+
+
+def test_every_candidate_of_known_nature_teaches_the_trees(spark):
+    from saleslake.llm.personal_data import _described, candidates, labelled_candidates
+
+    # addresses made up for the test
+    docs = spark.range(26_000).selectExpr("id as doc_id", "concat('Write to user', id, '@example.org today') as text")
+    known = labelled_candidates(_described(candidates(docs)))
+    assert known.where("label = 1").agg(F.sum("weight")).first()[0] == 26_000
