@@ -20,6 +20,7 @@ from saleslake.session import checkpoint_dir
 
 CLUSTERED_BY = ("year", "quarter", "month", "city", "category")
 PARTITIONS = ("year", "quarter")
+MONTH = ("year", "quarter", "month")
 
 
 def rows_mark(tables: dict[str, DataFrame]) -> str:
@@ -58,7 +59,8 @@ def files_mark(tables: dict[str, DataFrame]) -> str:
 
 def write_fact(fact: DataFrame, path: str) -> DataFrame:
     """Write a fact clustered for slices, replacing earlier output at ``path``, and return the stored one."""
-    clustered = fact.repartitionByRange(*CLUSTERED_BY).sortWithinPartitions(*CLUSTERED_BY)
+    # dealt by month without drawing a sample for ranges first, which would clean every row twice
+    clustered = fact.hint("rebalance", *MONTH).sortWithinPartitions(*CLUSTERED_BY)
     clustered.write.mode("overwrite").partitionBy(*PARTITIONS).parquet(path)
     return read_fact(fact.sparkSession, path, fact.schema)
 

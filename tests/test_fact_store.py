@@ -1,6 +1,7 @@
 """The stored fact: reused while the input stays, never met by changed input, read in part by slices."""
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -62,3 +63,31 @@ def test_reports_use_the_fact_that_the_cleaning_job_stored(spark, data_root, scr
     for _ in range(2):  # the second run replaces the first
         out = jobs.clean_transactions(spark, scratch, f"{scratch}/out")
         assert out.count() == stored.count() and out.inputFiles()[0].count("/out/retail_cleaned/") == 1
+
+
+def _compiled_whole(df):
+    """Whether the virtual machine compiles the plan's generated methods: it only interprets those over 8,000 bytes."""
+    mode = df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", df._jdf.queryExecution().explainString(mode))
+    return sizes and max(map(int, sizes)) < 8000
+
+
+def test_cleaning_is_compiled(spark, data_root):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the whole plan is known before it runs
+    try:
+        assert _compiled_whole(clean_transactions(*load_inputs(spark, os.path.join(data_root, "sf0.001"))))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def test_storing_a_fact_cleans_each_row_once(spark, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for b in batches:
+            seen.add(len(b))
+            yield b
+
+    rows = spark.range(1000).selectExpr("id", "2024 as year", "int(id % 4) + 1 as quarter", "int(id % 4) * 3 + 1 as month", "'Aford' as city", "'Clothing' as category")
+    assert fact_store.write_fact(rows.mapInPandas(count, rows.schema), f"{scratch}/fact").count() == 1000
+    assert seen.value == 1000
