@@ -1,9 +1,10 @@
 """Physical plan shape of the main jobs."""
 
 import os
+import re
 
 from saleslake import jobs
-from saleslake.plans.fact import clean_transactions, load_inputs
+from saleslake.plans.fact import clean_transactions, load_inputs, winners_with_source
 
 
 def _plan(df):
@@ -18,6 +19,13 @@ def test_fact_plan(spark, data_root):
     assert "PushedFilters" in plan or "Filter" in plan
 
 
+def test_the_duplicate_rule_sorts_sales_once_after_their_exchange(spark, data_root):
+    feeds, dim = load_inputs(spark, os.path.join(data_root, "sf0.01"))
+    for df in (clean_transactions(feeds, dim), winners_with_source(feeds)):
+        steps = re.findall(r"(Sort|Exchange hashpartitioning\() ?\[?transaction_id", _plan(df))  # the last step comes first
+        assert steps == ["Sort", "Exchange hashpartitioning("]
+
+
 def test_top_customers_is_a_top_k(spark, data_root):
     df = jobs.kpi_top_customers(spark, os.path.join(data_root, "sf0.01"))
     df.collect()
